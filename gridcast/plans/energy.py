@@ -239,3 +239,100 @@ def energy_calendar_violations(prepared: DataFrame, calendar: DataFrame) -> Data
 
 def read_classified(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     return classify_readings(read_meter_days(spark, data_dir), period)
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the input tables registered as views. The
+# CTEs rebuild the classified readings, the prepared rows and the energy table; the
+# queries below compare the Spark jobs with them in the tests.
+ENERGY_CTES_SQL = """
+md_raw AS (
+    SELECT household_id, reading_date, CASE WHEN isnan(kwh) THEN NULL ELSE kwh END AS kwh
+    FROM meter_days
+),
+md_parsed AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(reading_date,
+                  '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?')
+             THEN try_strptime(substr(reading_date, 1, 10), '%Y-%m-%d')::DATE END AS date,
+        CASE WHEN length(reading_date) > 10 THEN substr(reading_date, 12, 8) ELSE '00:00:00' END AS tod
+    FROM md_raw
+),
+classified AS (
+    SELECT household_id, reading_date, kwh, date, tod,
+        CASE WHEN household_id IS NULL AND reading_date IS NULL AND kwh IS NULL THEN 'blank'
+             WHEN date IS NULL THEN 'bad_date'
+             WHEN date < DATE '2012-01-01' OR date > DATE '2014-02-27' THEN 'out_of_range'
+             WHEN household_id IS NULL OR length(household_id) > 50 THEN 'bad_id'
+        END AS reason
+    FROM md_parsed
+),
+prepared_energy AS (
+    SELECT household_id, date, kwh FROM classified
+    WHERE reason IS DISTINCT FROM 'blank' AND date IS NOT NULL
+      AND (date > DATE '2011-12-31' OR (date = DATE '2011-12-31' AND tod > '00:00:00'))
+      AND date < DATE '2014-02-28'
+),
+energy AS (
+    SELECT household_id, date, min(kwh) AS kwhr
+    FROM classified WHERE reason IS NULL
+    GROUP BY household_id, date
+    HAVING count(DISTINCT kwh) + max(CASE WHEN kwh IS NULL THEN 1 ELSE 0 END) = 1
+),
+candidate_groups AS (
+    SELECT household_id, date, kwh, count(*) AS copies,
+           count(*) OVER (PARTITION BY household_id, date) AS n_values
+    FROM classified WHERE reason IS NULL
+    GROUP BY household_id, date, kwh
+)
+"""
+
+PREPARE_ENERGY_FILE_SQL = "WITH " + ENERGY_CTES_SQL + """
+SELECT household_id, strftime(date, '%Y-%m-%d') AS date, kwh FROM prepared_energy
+"""
+
+LOAD_ENERGY_SQL = "WITH " + ENERGY_CTES_SQL + """
+SELECT household_id, date, kwhr FROM energy
+"""
+
+QUARANTINE_BAD_READINGS_SQL = "WITH " + ENERGY_CTES_SQL + """
+SELECT household_id, reading_date, kwh, reason FROM classified WHERE reason IS NOT NULL
+UNION ALL
+SELECT c.household_id, c.reading_date, c.kwh, 'conflict' AS reason
+FROM classified c
+JOIN (SELECT DISTINCT household_id, date FROM candidate_groups WHERE n_values > 1) k
+  ON c.household_id = k.household_id AND c.date = k.date
+WHERE c.reason IS NULL
+"""
+
+FEED_QUALITY_SUMMARY_SQL = "WITH " + ENERGY_CTES_SQL + """,
+fates AS (
+    SELECT reason AS fate, household_id, count(*) AS rows FROM classified
+    WHERE reason IS NOT NULL GROUP BY ALL
+    UNION ALL
+    SELECT 'conflict', household_id, copies FROM candidate_groups WHERE n_values > 1
+    UNION ALL
+    SELECT 'loaded', household_id, 1 FROM candidate_groups WHERE n_values = 1
+    UNION ALL
+    SELECT 'duplicate', household_id, copies - 1 FROM candidate_groups WHERE n_values = 1 AND copies > 1
+)
+SELECT fate, sum(rows)::BIGINT AS rows,
+       count(DISTINCT household_id) FILTER (WHERE rows > 0)::BIGINT AS households
+FROM fates GROUP BY fate
+"""
+
+CHECK_PRIMARY_KEY_SQL = "WITH " + ENERGY_CTES_SQL + """,
+distinct_rows AS (
+    SELECT DISTINCT household_id, date, kwh FROM classified
+    WHERE reason IS NULL OR reason = 'bad_id'
+)
+SELECT household_id, date, count(*)::BIGINT AS rows, count(*)::BIGINT AS distinct_kwh
+FROM distinct_rows GROUP BY household_id, date
+HAVING household_id IS NULL OR count(*) > 1
+"""
+
+CHECK_VALUE_DOMAIN_SQL = "WITH " + ENERGY_CTES_SQL + """
+SELECT DISTINCT 'id_length' AS rule, household_id AS value, length(household_id)::VARCHAR AS detail
+FROM classified
+WHERE (reason IS NULL OR reason = 'bad_id') AND length(household_id) > 50
+"""

@@ -64,3 +64,62 @@ def monthly_weather_summary(weather: DataFrame) -> DataFrame:
             F.count(F.when(F.col("snow_depth") > 0, 1)).alias("snow_days"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect): the prepared and loaded weather tables.
+WEATHER_CTES_SQL = """
+wx_days AS (
+    SELECT strptime(obs_date::VARCHAR, '%Y%m%d')::DATE AS date,
+           cloud_cover, sunshine, global_radiation, max_temp, mean_temp, min_temp,
+           precipitation, pressure, snow_depth
+    FROM weather_obs
+),
+prepared_weather AS (
+    SELECT * FROM wx_days WHERE date > DATE '2011-12-31' AND date < DATE '2014-02-28'
+),
+weather AS (
+    SELECT date,
+           CASE WHEN date = DATE '2012-03-02'
+                THEN (SELECT avg(cloud_cover) FROM prepared_weather
+                      WHERE date IN (DATE '2012-03-01', DATE '2012-03-03'))
+                ELSE cloud_cover END AS cloud_cover,
+           sunshine, global_radiation, max_temp, mean_temp, min_temp,
+           precipitation, pressure, snow_depth
+    FROM prepared_weather WHERE date BETWEEN DATE '2012-01-01' AND DATE '2014-02-27'
+)
+"""
+
+PREPARE_WEATHER_FILE_SQL = "WITH " + WEATHER_CTES_SQL + """
+SELECT strftime(date, '%Y-%m-%d') AS date, cloud_cover, sunshine, global_radiation, max_temp,
+       mean_temp, min_temp, precipitation, pressure, snow_depth
+FROM prepared_weather
+"""
+
+LOAD_WEATHER_SQL = "WITH " + WEATHER_CTES_SQL + " SELECT * FROM weather"
+
+MONTHLY_WEATHER_SUMMARY_SQL = "WITH " + WEATHER_CTES_SQL + """
+SELECT year(date)::INTEGER AS year, month(date)::INTEGER AS month, count(*)::BIGINT AS days,
+       avg(mean_temp) AS avg_mean_temp, min(min_temp) AS min_temp, max(max_temp) AS max_temp,
+       sum(precipitation) AS total_precipitation, sum(sunshine) AS sunshine_hours,
+       count(*) FILTER (WHERE snow_depth > 0)::BIGINT AS snow_days
+FROM weather GROUP BY ALL
+"""
+
+IMPUTE_WEATHER_GAPS_SQL = "WITH " + WEATHER_CTES_SQL + """,
+filled AS (
+    SELECT w.date,
+""" + ",\n".join(
+    f"""        CASE WHEN w.{m} IS NULL THEN
+            CASE WHEN p.{m} IS NOT NULL AND n.{m} IS NOT NULL THEN (p.{m} + n.{m}) / 2
+                 ELSE coalesce(p.{m}, n.{m}) END
+            ELSE w.{m} END AS {m},
+        CASE WHEN w.{m} IS NULL AND coalesce(p.{m}, n.{m}) IS NOT NULL THEN 1 ELSE 0 END AS f_{m}"""
+    for m in WEATHER_MEASURES
+) + """
+    FROM weather w
+    LEFT JOIN weather p ON p.date = w.date - 1
+    LEFT JOIN weather n ON n.date = w.date + 1
+)
+SELECT date, """ + ", ".join(WEATHER_MEASURES) + ", (" + " + ".join(f"f_{m}" for m in WEATHER_MEASURES) + """)::INTEGER AS filled_cells
+FROM filled
+"""
