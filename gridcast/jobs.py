@@ -25,6 +25,9 @@ from gridcast.plans import households as household_plans
 from gridcast.plans import reports as report_plans
 from gridcast.plans import weather as weather_plans
 from gridcast.plans.calendar import build_calendar
+from gridcast.operators.regression import fit_linear_min_norm, residual_udf
+from gridcast.plans import modelling
+from gridcast.plans.forecast import HISTORY_SCHEMA, Forecaster
 from gridcast.plans.pipeline import Pipeline
 from gridcast.config import Period
 import datetime as dt
@@ -229,4 +232,142 @@ def household_daily_features_job(spark: SparkSession, data_dir: str) -> DataFram
     return p.store.read("household_features")
 
 
+# -- model preparation ----------------------------------------------------------------
+def _daily_split_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.with_splits(Pipeline(spark, data_dir).features)
+
+
+def split_feature_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.split_feature_rows(Pipeline(spark, data_dir).features)
+
+
+def scaler_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.scaler_statistics(_daily_split_features(spark, data_dir))
+
+
+def assemble_model_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = _daily_split_features(spark, data_dir)
+    scaler = modelling.fit_scaler(split)
+    return modelling.model_matrix(split, scaler).select("date", "split", "features", "y_next", "y_delta")
+
+
+def persistence_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.persistence_baseline(_daily_split_features(spark, data_dir))
+
+
+def _household_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    return feature_plans.household_daily_features(p.energy, p.weather, p.calendar)
+
+
+def household_split_assignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.split_feature_rows(_household_features(spark, data_dir), ("household_id",))
+
+
+def household_persistence_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = modelling.with_splits(_household_features(spark, data_dir), ("household_id",))
+    return modelling.household_persistence_baseline(split)
+
+
+# -- forecasting ---------------------------------------------------------------------
+def linear_residual_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares residual model on fit and validation rows, scored on test rows."""
+    split = modelling.with_splits(feature_plans.features_daily(Pipeline(spark, data_dir).model_input, True))
+    scaler = modelling.fit_scaler(split)
+    matrix = modelling.model_matrix(split, scaler)
+    model = fit_linear_min_norm(matrix.where(F.col("split").isin("fit", "validation")), len(scaler.names))
+    return matrix.where(F.col("split") == "test").select(
+        "date",
+        "target_date",
+        F.col("y_next").alias("actual"),
+        F.col("consumption").alias("persistence"),
+        (F.col("consumption") + model.predict_column(F.col("features"))).alias("predicted"),
+    )
+
+
+def forecast_next_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train (or reload) the daily forecaster, store forecasts, metrics and
+    importances, and return the test-day forecasts."""
+    f = Forecaster(spark, data_dir)
+    model, _, matrix = f.trained()
+    store = f.pipeline.store
+    store.replace("daily_forecasts", f.forecasts(model, matrix))
+    forecasts = store.read("daily_forecasts")
+    store.replace("daily_forecast_metrics", modelling.evaluate_forecasts(forecasts))
+    store.replace("daily_importance", f.importance(model, matrix))
+    store.replace("daily_top_features", modelling.top_features(store.read("daily_importance")))
+    return forecasts
+
+
+def _daily_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Forecaster(spark, data_dir)
+    model, _, matrix = f.trained()
+    return f.forecasts(model, matrix)
+
+
+def train_residual_mlp_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Forecaster(spark, data_dir)
+    model, _, _ = f.trained()
+    return spark.createDataFrame(model.history, HISTORY_SCHEMA)
+
+
+def evaluate_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.evaluate_forecasts(_daily_forecasts(spark, data_dir))
+
+
+def permutation_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Forecaster(spark, data_dir)
+    model, _, matrix = f.trained()
+    return f.importance(model, matrix)
+
+
+def top_important_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.top_features(permutation_importance_job(spark, data_dir))
+
+
+def forecast_vs_actual_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.forecast_vs_actual(_daily_forecasts(spark, data_dir))
+
+
+def score_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the test rows with the stored model and scaler, without retraining."""
+    f = Forecaster(spark, data_dir)
+    if f.load() is None:
+        f.trained()
+    model, scaler = f.load()
+    split = modelling.with_splits(f.feature_table())
+    matrix = modelling.model_matrix(split, scaler)
+    score = residual_udf(model.weights)
+    return matrix.where(F.col("split") == "test").select(
+        "date", (F.col("consumption") + score(F.col("features"))).alias("predicted")
+    )
+
+
+def _panel_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Forecaster(spark, data_dir, panel=True)
+    model, _, matrix = f.trained()
+    return f.forecasts(model, matrix)
+
+
+def train_panel_forecaster_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train (or reload) one forecaster across households; store and return its test forecasts."""
+    f = Forecaster(spark, data_dir, panel=True)
+    model, _, matrix = f.trained()
+    f.pipeline.store.replace("panel_forecasts", f.forecasts(model, matrix))
+    forecasts = f.pipeline.store.read("panel_forecasts")
+    f.pipeline.store.replace("panel_forecast_metrics", modelling.evaluate_forecasts(
+        forecasts.withColumn("target_date", F.lit(None).cast("date"))))
+    return forecasts
+
+
+def household_forecast_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.household_forecast_accuracy(_panel_forecasts(spark, data_dir))
+
+
+def panel_permutation_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Forecaster(spark, data_dir, panel=True)
+    model, _, matrix = f.trained()
+    return f.importance(model, matrix)
+
+
 __all__ = [name for name in dir() if name.endswith("_job")] + ["IntegrityError", "WEATHER_MEASURES"]
