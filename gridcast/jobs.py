@@ -27,6 +27,8 @@ from gridcast.plans import weather as weather_plans
 from gridcast.plans.calendar import build_calendar
 from gridcast.operators.regression import fit_linear_min_norm, residual_udf
 from gridcast.plans import modelling
+from gridcast.plans import updates as update_plans
+from gridcast.sources.store import TableStore
 from gridcast.plans.forecast import HISTORY_SCHEMA, Forecaster
 from gridcast.plans.pipeline import Pipeline
 from gridcast.config import Period
@@ -370,4 +372,118 @@ def panel_permutation_importance_job(spark: SparkSession, data_dir: str) -> Data
     return f.importance(model, matrix)
 
 
+# -- update feed ------------------------------------------------------------------------
+def validate_meter_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify every distinct message; write the rejected ones to a quarantine table."""
+    p = Pipeline(spark, data_dir)
+    status = update_plans.message_status(p.meter_updates, p.period)
+    p.store.replace("update_quarantine", status.where(F.col("status").isin("out_of_range", "bad_id")))
+    return status.select("update_id", "household_id", "reading_date", "status")
+
+
+def late_update_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return update_plans.late_update_summary(Pipeline(spark, data_dir).meter_updates)
+
+
+def merge_meter_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the whole feed into the loaded energy table and store the result.
+
+    The merged table keeps each row's winning message, so merging the same messages
+    into it again (``update_plans.upsert``) leaves it unchanged.
+    """
+    p = Pipeline(spark, data_dir)
+    status = update_plans.message_status(p.meter_updates, p.period)
+    p.store.replace("update_quarantine", status.where(F.col("status").isin("out_of_range", "bad_id")))
+    merged = update_plans.upsert(update_plans.with_provenance(p.energy), update_plans.winners(p.meter_updates))
+    p.store.replace("energy_merged", merged)
+    return p.store.read("energy_merged").select("household_id", "date", "kwhr")
+
+
+DEFAULT_AS_OF = dt.datetime(2013, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def energy_as_of_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The energy table as it stood once every message received by ``as_of`` was applied."""
+    p = Pipeline(spark, data_dir)
+    return update_plans.merged_energy(p.energy, p.meter_updates, p.period, as_of)
+
+
+def daily_mean_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    after = energy_plans.daily_mean(update_plans.merged_energy(p.energy, p.meter_updates, p.period))
+    return update_plans.daily_mean_revisions(p.daily_mean, after)
+
+
+def _stream_run(spark: SparkSession, data_dir: str):
+    """Run the update stream over the feed into fresh streamed tables of this folder."""
+    import uuid
+
+    from gridcast.session import checkpoint_dir
+    from gridcast.streaming import updates as streaming
+
+    p = Pipeline(spark, data_dir)
+    run = uuid.uuid4().hex[:12]
+    store = TableStore(spark, f"{p.store.root}/streams/{run}")
+    checkpoint = f"{checkpoint_dir(spark).rstrip('/')}/gridcast-streams/{run}"
+    streaming.run_update_stream(spark, data_dir, store, checkpoint, energy=p.energy, period=p.period,
+                                file_glob="meter_updates.parquet")
+    return p, store, streaming
+
+
+def stream_meter_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the feed as a stream and return the streamed energy table."""
+    _, store, streaming = _stream_run(spark, data_dir)
+    return store.read(streaming.ENERGY_TABLE).select("household_id", "date", "kwhr")
+
+
+def stream_daily_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the feed as a stream and return the incrementally kept daily means."""
+    _, store, streaming = _stream_run(spark, data_dir)
+    return store.read(streaming.DAILY_TABLE).select("date", "consumption")
+
+
+def stream_windowed_counts_watermark_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per reading day counted by a watermarked stream over the feed."""
+    import uuid
+
+    from gridcast.session import checkpoint_dir
+    from gridcast.streaming import updates as streaming
+
+    p = Pipeline(spark, data_dir)
+    run = uuid.uuid4().hex[:12]
+    out = f"{p.store.root}/streams/{run}/message_counts"
+    stream = streaming.windowed_message_counts(
+        streaming.read_update_stream(spark, data_dir, "meter_updates.parquet")
+    )
+    query = (
+        stream.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", f"{checkpoint_dir(spark).rstrip('/')}/gridcast-streams/{run}")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema("reading_date date, messages long").parquet(out)
+
+
+def incremental_features_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the stored feature table after the updates, rewriting only the rows
+    whose windows see a changed daily mean."""
+    p = Pipeline(spark, data_dir)
+    p.store.replace("features_daily", p.features)
+    after_mean = energy_plans.daily_mean(update_plans.merged_energy(p.energy, p.meter_updates, p.period))
+    refreshed = feature_plans.refresh_features(
+        p.store.read("features_daily"), p.daily_mean, after_mean, p.weather, p.calendar
+    )
+    p.store.replace("features_daily", refreshed)
+    return p.store.read("features_daily")
+
+
+def rebuild_all_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridcast.plans.rebuild import rebuild_all_tables
+
+    return rebuild_all_tables(spark, data_dir)
+
+
 __all__ = [name for name in dir() if name.endswith("_job")] + ["IntegrityError", "WEATHER_MEASURES"]

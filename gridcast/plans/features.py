@@ -205,3 +205,38 @@ household_features AS (
 """
 
 HOUSEHOLD_DAILY_FEATURES_SQL = _with_features("," + HOUSEHOLD_FEATURES_CTES_SQL + " SELECT * FROM household_features")
+
+
+def refresh_features(
+    stored: DataFrame, before_mean: DataFrame, after_mean: DataFrame, weather: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """The stored feature table refreshed for changed daily means.
+
+    A changed day alters its own row, the 29 rows after it (the longest frame is 30
+    rows) and the row before it (its next-day value). Those rows are recomputed from
+    the new means; every other stored row is kept as stored. The daily series has at
+    most one row per calendar day, so the marking window is small.
+    """
+    from pyspark.sql import Window
+
+    from gridcast.plans.reports import daily_model_input
+
+    after_input = daily_model_input(after_mean, weather, calendar)
+    before_input = daily_model_input(before_mean, weather, calendar)
+    changed = (
+        before_input.select("date", F.col("consumption").alias("b"))
+        .join(after_input.select("date", F.col("consumption").alias("a")), "date", "full_outer")
+        .where(~F.col("a").eqNullSafe(F.col("b")))
+        .select("date", F.lit(1).alias("changed"))
+    )
+    order = after_input.select("date").unionByName(
+        changed.join(after_input.select("date"), "date", "left_anti").select("date")
+    )
+    marks = order.join(F.broadcast(changed), "date", "left").withColumn(
+        "changed", F.coalesce(F.col("changed"), F.lit(0))
+    )
+    reach = Window.orderBy("date").rowsBetween(-29, 1)
+    affected = marks.withColumn("hit", F.max("changed").over(reach)).where(F.col("hit") == 1).select("date")
+    fresh = features_daily(after_input).join(F.broadcast(affected), "date", "left_semi")
+    kept = stored.join(F.broadcast(affected), "date", "left_anti")
+    return kept.unionByName(fresh.select(*stored.columns))
