@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridcast.sources.store import CSV_WRITE_OPTIONS
+from gridcast.sources.store import CSV_WRITE_OPTIONS, NO_NULL_TOKEN
 
 # Tokens a spreadsheet export uses for "no value"; inference would otherwise type
 # a numeric column containing them as text.
@@ -24,6 +24,8 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
         .option("header", "true")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
+        # An unquoted empty field is NULL; a quoted "" stays an empty string.
+        .option("nullValue", NO_NULL_TOKEN)
         .csv(path)
     )
 

@@ -20,6 +20,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A NULL token that never occurs in data, so only truly empty fields read as NULL.
+NO_NULL_TOKEN = "\u0000"
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     # Keep ids exactly as they are: leading and trailing blanks are part of the value.
@@ -103,5 +106,7 @@ class TableStore:
             .option("header", "true")
             .option("mode", "FAILFAST")
             .option("enforceSchema", "false")
+            # An unquoted empty field is NULL; a quoted "" stays an empty string.
+            .option("nullValue", NO_NULL_TOKEN)
             .csv(path)
         )

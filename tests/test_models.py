@@ -52,7 +52,7 @@ def _series_matrix(spark, n=400, seed=7):
     level = 10 + 3 * np.sin(2 * np.pi * np.arange(n) / 7) + rng.normal(scale=0.1, size=n)
     rows = []
     for i in range(8, n - 1):
-        feats = [level[i], level[i - 1], level[i - 7], np.sin(2 * np.pi * i / 7), np.cos(2 * np.pi * i / 7)]
+        feats = [float(v) for v in (level[i], level[i - 1], level[i - 7], np.sin(2 * np.pi * i / 7), np.cos(2 * np.pi * i / 7))]
         rows.append((days[i], feats, float(level[i + 1] - level[i]), float(level[i + 1]), float(level[i])))
     df = spark.createDataFrame(rows, "date date, raw array<double>, y_delta double, y_next double, consumption double")
     arr = np.array([r[1] for r in rows])

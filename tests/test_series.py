@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+from decimal import Decimal
 
 import pytest
 
@@ -14,7 +15,7 @@ def model_input(spark, values, days=None):
     days = days or [START + dt.timedelta(days=i) for i in range(len(values))]
     rows = []
     for d, v in zip(days, values):
-        rows.append((d, v) + (1.0,) * len(WEATHER_MEASURES) + (d.weekday(), d.day, d.month, d.year,
+        rows.append((d, Decimal(v)) + (1.0,) * len(WEATHER_MEASURES) + (d.weekday(), d.day, d.month, d.year,
                                                                   d.timetuple().tm_yday, 0, 0))
     schema = ("date date, consumption decimal(7,4), " + ", ".join(f"{m} double" for m in WEATHER_MEASURES)
               + ", dow int, day int, month int, year int, doy int, is_weekend int, is_holiday int")
