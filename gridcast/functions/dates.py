@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 'YYYY-MM-DD', optionally followed by one space or 'T' and 'HH:MM:SS'.
-READING_DATE_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-CLOCK_TIME_LAYOUT = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+# 'YYYY-MM-DD', optionally followed by one space or 'T' and a valid 'HH:MM:SS'.
+READING_DATE_LAYOUT = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+)
 MIDNIGHT = "00:00:00"
 
 
@@ -27,12 +28,11 @@ def reading_time(text: Column) -> Column:
 def reading_day(text: Column) -> Column:
     """The calendar day of a reading-date text, or NULL when it is not a real day.
 
-    Accepts only the layouts of ``READING_DATE_LAYOUT`` with a valid clock time;
-    anything else (empty, junk, other layouts, impossible days) gives NULL.
+    Accepts only ``READING_DATE_LAYOUT``; anything else (empty, junk, other layouts,
+    impossible days such as 2013-02-30) gives NULL. One anchored regex and a plain
+    cast keep this cheap, since the optimizer may evaluate it in several filters.
     """
-    day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
-    valid = text.rlike(READING_DATE_LAYOUT) & reading_time(text).rlike(CLOCK_TIME_LAYOUT)
-    return F.when(valid, day)
+    return F.when(text.rlike(READING_DATE_LAYOUT), F.substring(text, 1, 10).try_cast("date"))
 
 
 def strictly_between(day: Column, time: Column, after: dt.date | None, before: dt.date | None) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.config import DEFAULT_PERIOD, MAX_ID_LENGTH, Period
-from gridcast.functions.dates import format_iso_date, reading_day, reading_time, strictly_between
+from gridcast.functions.dates import reading_day, reading_time, strictly_between
 from gridcast.functions.numeric import as_decimal, nan_to_null
 from gridcast.operators.checks import calendar_violations
 from gridcast.sources.tables import read_meter_days
@@ -69,14 +69,15 @@ def prepared_energy_rows(meter_days: DataFrame, period: Period = DEFAULT_PERIOD)
         & day.isNotNull()
         & strictly_between(day, reading_time(text), period.trim_after, period.trim_before)
     )
-    return meter_days.where(keep).select("household_id", format_iso_date(day).alias("date"), kwh.alias("kwh"))
+    # A kept text is a valid day, so its first ten characters are already the ISO day.
+    return meter_days.where(keep).select("household_id", F.substring(text, 1, 10).alias("date"), kwh.alias("kwh"))
 
 
 def typed_in_range(prepared: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Prepared rows with ``date`` as a DATE, kept to the analysed range."""
-    return prepared.select(
-        "household_id", F.to_date("date", "yyyy-MM-dd").alias("date"), "kwh"
-    ).where(F.col("date").between(F.lit(period.start), F.lit(period.end)))
+    return prepared.select("household_id", F.col("date").cast("date").alias("date"), "kwh").where(
+        F.col("date").between(F.lit(period.start), F.lit(period.end))
+    )
 
 
 def load_energy_rows(prepared: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -233,7 +234,7 @@ def mean_magnitude_violations(energy: DataFrame) -> DataFrame:
 
 def energy_calendar_violations(prepared: DataFrame, calendar: DataFrame) -> DataFrame:
     """Prepared energy days (after the strict trim only) missing from the calendar."""
-    days = prepared.select(F.to_date("date", "yyyy-MM-dd").alias("date"))
+    days = prepared.select(F.col("date").cast("date").alias("date"))
     return calendar_violations(days, calendar).select(F.lit("energy").alias("source"), "date", "rows")
 
 
