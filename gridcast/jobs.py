@@ -8,10 +8,12 @@ the stored snapshot, so what a caller sees is what later jobs will read.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.config import WEATHER_MEASURES
+from gridcast.config import Period
 from gridcast.operators.checks import (
     IntegrityError,
     calendar_violations,
@@ -31,8 +33,6 @@ from gridcast.plans import updates as update_plans
 from gridcast.sources.store import TableStore
 from gridcast.plans.forecast import HISTORY_SCHEMA, Forecaster
 from gridcast.plans.pipeline import Pipeline
-from gridcast.config import Period
-import datetime as dt
 
 
 # -- preparation -----------------------------------------------------------------
@@ -486,4 +486,4 @@ def rebuild_all_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_all_tables(spark, data_dir)
 
 
-__all__ = [name for name in dir() if name.endswith("_job")] + ["IntegrityError", "WEATHER_MEASURES"]
+__all__ = [name for name in dir() if name.endswith("_job")] + ["IntegrityError"]
