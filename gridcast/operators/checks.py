@@ -49,7 +49,30 @@ def require_none(violations: DataFrame, what: str) -> None:
 
 
 def verify_keyed_table(df: DataFrame, key: Sequence[str], calendar: DataFrame | None, what: str) -> None:
-    """Require a unique non-NULL key and, when given, calendar membership of ``date``."""
-    require_none(key_violations(df, key), f"{what} key")
+    """Require a unique non-NULL key and, when given, calendar membership of ``date``.
+
+    All rules are counted in one job: rows are flagged against the broadcast
+    calendar, grouped by key, and the groups summarised in a single global
+    aggregate. Details are fetched only when a rule is broken.
+    """
+    rows = df.select(*key)
     if calendar is not None:
+        known = F.broadcast(calendar.select("date", F.lit(True).alias("__known")))
+        rows = rows.join(known, "date", "left")
+    else:
+        rows = rows.withColumn("__known", F.lit(True))
+    any_null = F.lit(False)
+    for k in key:
+        any_null = any_null | F.col(k).isNull()
+    per_key = rows.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("rows"), F.max(F.col("__known").isNull().cast("int")).alias("outside")
+    )
+    summary = per_key.agg(
+        F.count(F.when(F.col("rows") > 1, 1)).alias("repeated"),
+        F.count(F.when(any_null, 1)).alias("null_keys"),
+        F.coalesce(F.sum("outside"), F.lit(0)).alias("outside"),
+    ).first()
+    if summary["repeated"] or summary["null_keys"]:
+        require_none(key_violations(df, key), f"{what} key")
+    if summary["outside"] and calendar is not None:
         require_none(calendar_violations(df, calendar), f"{what} calendar")

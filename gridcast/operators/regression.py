@@ -96,7 +96,8 @@ def fit_linear_min_norm(
 # -- dense network ---------------------------------------------------------------------
 @dataclass
 class MLPConfig:
-    """Network shape and training schedule; the defaults are the reference schedule."""
+    """Network shape and training schedule: batches of 32 in order, Adam at 1e-3, early
+    stopping after 15 epochs without a better validation MAE, halving the rate after 7."""
 
     layers: tuple[int, ...] = (23, 64, 32, 1)
     max_epochs: int = 200
