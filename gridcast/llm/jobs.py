@@ -10,6 +10,7 @@ from gridcast.llm.quality_rules import judge_documents
 from gridcast.llm.repeated_passages import remove_repeats
 from gridcast.llm.sequences import pack_documents
 from gridcast.llm.similar_documents import similar_groups
+from gridcast.llm.similar_vectors import similar_vectors
 from gridcast.llm.tables import read_table
 from gridcast.llm.tokens import default_tokenizer_file
 
@@ -47,3 +48,8 @@ def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer_file())
+
+
+def similar_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings with equal labels."""
+    return similar_vectors(read_table(spark, data_dir, "embeddings"))
