@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm.byte_pairs import encode_texts
 from gridcast.llm.language_id import fit_languages, predict_language
+from gridcast.llm.main_text import main_text
 from gridcast.llm.quality_rules import judge_documents
 from gridcast.llm.repeated_passages import remove_repeats
 from gridcast.llm.sequences import pack_documents
 from gridcast.llm.similar_documents import similar_groups
 from gridcast.llm.similar_vectors import similar_vectors
 from gridcast.llm.tables import read_table
-from gridcast.llm.tokens import default_tokenizer_file
+from gridcast.llm.tokens import default_rank_file, default_tokenizer_file
+from gridcast.llm.url_filter import count_words, judge_urls
 
 
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +56,22 @@ def packed_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings with equal labels."""
     return similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def url_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed; names are split into words of the pages."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, count_words(pages, "html"))
+
+
+def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def encoded_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of every document's ids and of the text decoded from them."""
+    docs = read_table(spark, data_dir, "documents")
+    part = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return encode_texts(docs.select("doc_id", "text", part.alias("block")), default_rank_file())
