@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD', optionally followed by one space or 'T' and a valid 'HH:MM:SS'.
 READING_DATE_LAYOUT = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 )
 MIDNIGHT = "00:00:00"
 
@@ -62,7 +62,7 @@ def parse_compact_date(value: Column, what: str = "date") -> Column:
     session setting.
     """
     text = value.cast("string")
-    parsed = F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+    parsed = F.when(text.rlike(r"^[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
     return F.when(
         value.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"unparseable {what} (expected YYYYMMDD): "), text)),

@@ -425,8 +425,7 @@ def _stream_run(spark: SparkSession, data_dir: str):
     run = uuid.uuid4().hex[:12]
     store = TableStore(spark, f"{p.store.root}/streams/{run}")
     checkpoint = f"{checkpoint_dir(spark).rstrip('/')}/gridcast-streams/{run}"
-    streaming.run_update_stream(spark, data_dir, store, checkpoint, energy=p.energy, period=p.period,
-                                file_glob="meter_updates.parquet")
+    streaming.run_update_stream(spark, data_dir, store, checkpoint, energy=p.energy, period=p.period, file_glob=None)
     return p, store, streaming
 
 
@@ -452,19 +451,8 @@ def stream_windowed_counts_watermark_job(spark: SparkSession, data_dir: str) ->
     p = Pipeline(spark, data_dir)
     run = uuid.uuid4().hex[:12]
     out = f"{p.store.root}/streams/{run}/message_counts"
-    stream = streaming.windowed_message_counts(
-        streaming.read_update_stream(spark, data_dir, "meter_updates.parquet")
-    )
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", f"{checkpoint_dir(spark).rstrip('/')}/gridcast-streams/{run}")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.schema("reading_date date, messages long").parquet(out)
+    checkpoint = f"{checkpoint_dir(spark).rstrip('/')}/gridcast-streams/{run}"
+    return streaming.run_message_counts(streaming.read_update_table(spark, data_dir), out, checkpoint)
 
 
 def incremental_features_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ def fit_linear_min_norm(
     r = np.linalg.qr(stacked, mode="r")
     r_xx = r[:n_features, :n_features]
     r_xy = r[:n_features, n_features]
-    u, s, vt = np.linalg.svd(r_xx)
+    u, s, vt = np.linalg.svd(r_xx, full_matrices=False)
     keep = s > rcond * (s[0] if s.size else 0.0)
     inv = np.where(keep, 1.0 / np.where(keep, s, 1.0), 0.0)
     beta = vt.T @ (inv * (u.T @ r_xy))

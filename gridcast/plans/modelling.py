@@ -165,66 +165,3 @@ def top_features(importance: DataFrame, top: int = 10) -> DataFrame:
     best = importance.orderBy(F.desc("importance"), F.asc("feature_index")).limit(top)
     w = Window.orderBy(F.desc("importance"), F.asc("feature_index"))
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "importance")
-
-
-# ---------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the splits, the scaler and the persistence
-# baseline; the feature CTEs come from ``gridcast.plans.features``.
-def _splits_cte_sql(source: str, partition: str) -> str:
-    by = f"PARTITION BY {partition} " if partition else ""
-    keys = f"{partition}, " if partition else ""
-    return f"""
-, split_base AS (
-    SELECT *, row_number() OVER ({by}ORDER BY date) - 1 AS rn, count(*) OVER ({by.strip()}) AS n FROM {source}
-), split_rows AS (
-    SELECT *, rn - skip AS p, ((n - skip) * 9) // 10 AS t, ((((n - skip) * 9) // 10) * 8) // 10 AS fe
-    FROM (SELECT *, CASE WHEN n > 35 THEN 35 ELSE 0 END AS skip FROM split_base)
-), splits AS (
-    SELECT {keys}date, CASE WHEN p >= 0 THEN p::INTEGER END AS pos,
-           CASE WHEN p < 0 THEN 'warmup' WHEN p < fe THEN 'fit' WHEN p < t THEN 'validation' ELSE 'test' END
-           AS split,
-           * EXCLUDE ({keys}date, rn, n, skip, p, t, fe)
-    FROM split_rows
-)
-"""
-
-
-def _with_features(body: str) -> str:
-    from gridcast.plans.features import _with_features as with_features
-
-    return with_features(body)
-
-
-def _household_features(body: str) -> str:
-    from gridcast.plans.features import HOUSEHOLD_FEATURES_CTES_SQL
-
-    return _with_features("," + HOUSEHOLD_FEATURES_CTES_SQL + body)
-
-
-SPLIT_FEATURE_ROWS_SQL = _with_features(_splits_cte_sql("features", "") + " SELECT date, pos, split FROM splits")
-
-SCALER_STATISTICS_SQL = _with_features(_splits_cte_sql("features", "") + "\n" + "\nUNION ALL\n".join(
-    f"""SELECT '{name}' AS feature, {i} AS feature_index, avg({name}) AS mean,
-       CASE WHEN stddev_pop({name}) = 0 THEN 1.0 ELSE stddev_pop({name}) END AS scale
-FROM splits WHERE split IN ('fit', 'validation')"""
-    for i, name in enumerate(MODEL_FEATURES)
-))
-
-_R2_SQL = """CASE WHEN count(*) = 0 THEN NULL
-            WHEN var_pop(y_next) > 0 THEN 1 - sum((y_next - consumption) ** 2) / (count(*) * var_pop(y_next))
-            WHEN sum((y_next - consumption) ** 2) = 0 THEN 1.0 ELSE 0.0 END"""
-
-PERSISTENCE_BASELINE_SQL = _with_features(_splits_cte_sql("features", "") + """
-SELECT count(*)::BIGINT AS test_rows, avg(abs(y_next - consumption)) AS mae, """ + _R2_SQL + """ AS r2
-FROM splits WHERE split = 'test'
-""")
-
-HOUSEHOLD_SPLIT_ASSIGNMENT_SQL = _household_features(
-    _splits_cte_sql("household_features", "household_id") + " SELECT household_id, date, pos, split FROM splits"
-)
-
-HOUSEHOLD_PERSISTENCE_BASELINE_SQL = _household_features(
-    _splits_cte_sql("household_features", "household_id") + """
-SELECT household_id, count(*)::BIGINT AS test_rows, avg(abs(y_next - consumption)) AS mae, avg(y_next) AS mean_actual
-FROM splits WHERE split = 'test' GROUP BY household_id
-""")

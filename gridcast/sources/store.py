@@ -105,6 +105,8 @@ class TableStore:
             self.spark.read.schema(schema)
             .option("header", "true")
             .option("mode", "FAILFAST")
+            # A quoted id may hold a line break.
+            .option("multiLine", "true")
             .option("enforceSchema", "false")
             # An unquoted empty field is NULL; a quoted "" stays an empty string.
             .option("nullValue", NO_NULL_TOKEN)

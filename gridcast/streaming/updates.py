@@ -26,6 +26,12 @@ from gridcast.sources.tables import METER_UPDATES_SCHEMA
 ENERGY_TABLE = "energy_stream"
 DAILY_TABLE = "avg_consumption_stream"
 QUARANTINE_TABLE = "update_quarantine_stream"
+_DAY = 86_400
+
+
+def read_update_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``meter_updates`` table of a data folder as a stream, one file or many."""
+    return spark.readStream.schema(METER_UPDATES_SCHEMA).parquet(f"{data_dir.rstrip('/')}/meter_updates.parque[t]")
 
 
 def read_update_stream(spark: SparkSession, folder: str, file_glob: str = "meter_updates*.parquet",
@@ -38,9 +44,12 @@ def read_update_stream(spark: SparkSession, folder: str, file_glob: str = "meter
 
 
 def seed_tables(store: TableStore, energy: DataFrame) -> None:
-    """Start the streamed tables from the loaded energy table and its daily means."""
-    store.replace(ENERGY_TABLE, update_plans.with_provenance(energy))
+    """Start the streamed tables from the loaded energy table and its daily means.
+
+    The energy table comes last: it shows that both are complete.
+    """
     store.replace(DAILY_TABLE, energy_plans.daily_mean(energy))
+    store.replace(ENERGY_TABLE, update_plans.with_provenance(energy))
 
 
 def apply_batch(store: TableStore, batch: DataFrame, period: Period = DEFAULT_PERIOD) -> None:
@@ -56,16 +65,10 @@ def apply_batch(store: TableStore, batch: DataFrame, period: Period = DEFAULT_PE
     current = store.read(ENERGY_TABLE)
     merged = update_plans.upsert(current, incoming)
     store.replace(ENERGY_TABLE, merged)
-    # Days whose row changed: their daily mean is recomputed, all other days are kept.
+    # The days of the batch get a new mean even if the energy table already holds its
+    # messages: a run may have stopped between the two writes.
     new = store.read(ENERGY_TABLE)
-    changed_days = (
-        new.alias("n")
-        .join(current.alias("c"), ["household_id", "date"], "left")
-        .where(~F.col("n.kwhr").eqNullSafe(F.col("c.kwhr")) | F.col("c.household_id").isNull())
-        .select("date")
-        .distinct()
-    )
-    touched = F.broadcast(changed_days)
+    touched = F.broadcast(incoming.select("date").distinct())
     fresh = energy_plans.daily_mean(new.join(touched, "date", "left_semi").select("household_id", "date", "kwhr"))
     kept = store.read(DAILY_TABLE).join(touched, "date", "left_anti")
     store.replace(DAILY_TABLE, kept.unionByName(fresh))
@@ -78,12 +81,13 @@ def run_update_stream(
     checkpoint: str,
     energy: DataFrame | None = None,
     period: Period = DEFAULT_PERIOD,
-    file_glob: str = "meter_updates*.parquet",
+    file_glob: str | None = "meter_updates*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Process every available file of the feed, then stop.
 
-    ``energy`` seeds the tables when they do not exist yet. Progress is recorded in
+    Without ``file_glob``, ``folder`` is a data folder whose ``meter_updates`` table is
+    the feed. ``energy`` seeds the tables when they do not exist yet. Progress is recorded in
     ``checkpoint``; running again with the same checkpoint continues where the last
     run stopped.
     """
@@ -96,7 +100,8 @@ def run_update_stream(
         apply_batch(store, batch, period)
 
     query = (
-        read_update_stream(spark, folder, file_glob, max_files_per_trigger)
+        (read_update_stream(spark, folder, file_glob, max_files_per_trigger) if file_glob
+         else read_update_table(spark, folder))
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -108,14 +113,39 @@ def run_update_stream(
 def windowed_message_counts(updates: DataFrame, watermark: str = "7 days") -> DataFrame:
     """Distinct messages per reading day, with a watermark on the reading day.
 
+    Days are those of UTC, whatever the session's time zone.
+
     Copies of a message are dropped by ``update_id`` within the watermark, so the
     de-duplication state is bounded too.
     """
-    events = updates.withColumn("event_time", F.col("reading_date").cast("timestamp"))
+    events = updates.withColumn("event_time", F.timestamp_seconds(F.unix_date("reading_date") * F.lit(_DAY)))
     return (
         events.withWatermark("event_time", watermark)
         .dropDuplicates(["update_id", "event_time"])
         .groupBy(F.window("event_time", "1 day"))
         .agg(F.count(F.lit(1)).alias("messages"))
-        .select(F.to_date(F.col("window.start")).alias("reading_date"), "messages")
+        .select(F.date_from_unix_date((F.unix_seconds("window.start") / _DAY).cast("int")).alias("reading_date"), "messages")
+    )
+
+
+def run_message_counts(updates: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Count the messages of every file there is, then return the latest count per day.
+
+    Every batch writes the days it changed to a folder of its own, so that days still
+    open at the end count too and a repeated batch replaces itself.
+    """
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    query = (
+        windowed_message_counts(updates)
+        .writeStream.foreachBatch(each_batch)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("update")
+        .trigger(availableNow=True)
+        .start()
     )
+    query.awaitTermination()
+    counts = updates.sparkSession.read.schema("reading_date date, messages long, batch long").parquet(out)
+    return counts.groupBy("reading_date").agg(F.max("messages").alias("messages"))

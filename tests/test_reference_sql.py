@@ -11,21 +11,15 @@ REFERENCE = {
     "prepare_energy_file": "energy", "load_energy": "energy", "quarantine_bad_readings": "energy",
     "feed_quality_summary": "energy", "check_primary_key": "energy", "check_value_domain": "energy",
     "prepare_weather_file": "weather", "load_weather": "weather", "monthly_weather_summary": "weather",
-    "impute_weather_gaps": "weather", "daily_mean_consumption": "reports", "daily_model_input": "reports",
-    "check_foreign_key": "reports", "monthly_consumption_temperature": "reports",
-    "consumption_extremes": "reports", "weekday_vs_weekend": "reports", "holiday_vs_regular_days": "reports",
-    "consumption_by_temperature_band": "reports", "weather_correlations": "reports",
+    "impute_weather_gaps": "weather", "daily_mean_consumption": "reports",
+    "check_foreign_key": "reports",
     "daily_reading_stats": "reports", "household_coverage": "households",
     "household_monthly_profile": "households", "household_weekday_weekend": "households",
-    "household_extremes": "households", "top_households_by_month": "households",
+    "top_households_by_month": "households",
     "household_temperature_correlation": "households", "top_raw_row_households": "households",
-    "features_daily": "features", "features_daily_sql_variant": "features", "cascade_delete_features": "features",
-    "model_input_coverage": "features", "household_daily_features": "features",
     "validate_meter_updates": "updates", "late_update_summary": "updates", "merge_meter_updates": "updates",
     "energy_as_of": "updates", "daily_mean_revisions": "updates", "stream_meter_updates": "updates",
-    "stream_daily_mean": "updates", "incremental_features_refresh": "updates",
-    "split_feature_rows": "modelling", "scaler_statistics": "modelling", "persistence_baseline": "modelling",
-    "household_split_assignment": "modelling", "household_persistence_baseline": "modelling",
+    "stream_daily_mean": "updates",
 }
 
 
