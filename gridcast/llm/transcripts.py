@@ -56,7 +56,7 @@ def parse_transcript(text: str | None) -> list[dict[str, str]]:
     stay with their turn. A missing or blank transcript has no turns.
     """
     lines = [_observe(line) for line in (text or "").strip("\n").split("\n")]
-    if not any(line for _, _, line in lines):
+    if not any(line.strip() for _, _, line in lines):
         return []
     scores = np.empty((len(lines), 6))
     for i, (named, kind, _) in enumerate(lines):
