@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import struct
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.tables import store
-from gridcast.llm.tokens import SPLIT_PATTERN
+from gridcast.llm.tokens import SPLIT_PATTERN, split_chunks
 
 #: Longer words are rare and would take long to merge pair by pair; the library encodes them.
 LONGEST_WORD = 48
@@ -58,26 +59,43 @@ def _rank(key: Column, table: Column) -> Column:
     return F.coalesce(found(F.shiftrightunsigned(key, 47)), found(F.shiftrightunsigned(key, 30).bitwiseAND(F.lit(_SLOTS - 1))))
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed, and stands in the plan, only once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def merge_word(word: Column, table: Column) -> Column:
-    """Ids of a binary word: its bytes, with the pair of the lowest rank merged in each turn."""
+    """Ids of a binary word: its bytes, with the pair of the lowest rank merged in each turn.
+
+    The ranks of neighbouring pairs are kept beside the parts, so a turn looks up only the
+    two pairs that the merged part forms. A NULL at either end gives every part neighbours.
+    """
+    def pair_rank(one: Column, other: Column) -> Column:
+        pair = F.concat(one, other)
+        return F.when(pair.isNotNull(), _rank(F.xxhash64(pair), table))
+
     size = F.length(word)
-    single = F.transform(F.sequence(F.lit(1), size), lambda i: F.substring(word, i, F.lit(1)))
+    edge = F.array(F.lit(None).cast("binary"))
+    single = F.concat(edge, F.transform(F.sequence(F.lit(1), size), lambda i: F.substring(word, i, F.lit(1))), edge)
+    pairs = F.transform(
+        F.sequence(F.lit(0), size), lambda i: F.when((i > 0) & (i < size), pair_rank(F.substring(word, i, F.lit(1)), F.substring(word, i + 1, F.lit(1))))
+    )
 
-    def merged(parts: Column, ranks: Column) -> Column:
-        at = F.array_position(ranks, F.array_min(ranks)).cast("int")
-        pair = F.array(F.concat(F.element_at(parts, at), F.element_at(parts, at + 1)))
-        return F.when(F.array_min(ranks).isNull(), parts).otherwise(
-            F.concat(F.slice(parts, F.lit(1), at - 1), pair, F.slice(parts, at + 2, F.size(parts)))
+    def merged(state: Column, at: Column) -> Column:
+        parts, ranks = state.parts, state.ranks
+        new = F.concat(F.element_at(parts, at), F.element_at(parts, at + 1))
+        around = F.array(pair_rank(F.element_at(parts, at - 1), new), pair_rank(new, F.element_at(parts, at + 2)))
+        return F.struct(
+            F.concat(F.slice(parts, F.lit(1), at - 1), F.array(new), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
+            F.concat(F.slice(ranks, F.lit(1), at - 2), around, F.slice(ranks, at + 2, F.size(ranks))).alias("ranks"),
         )
 
-    def turn(parts: Column, _: Column) -> Column:
-        following = F.slice(parts, F.lit(2), F.size(parts))
-        keys = F.zip_with(F.slice(parts, F.lit(1), F.size(parts) - 1), following, lambda a, b: F.xxhash64(F.concat(a, b)))
-        ranks = F.transform(keys, lambda key: _rank(key, table))
-        return F.element_at(F.transform(F.array(ranks), lambda r: merged(parts, r)), 1)
+    def turn(state: Column, _: Column) -> Column:
+        lowest = F.array_position(state.ranks, F.array_min(state.ranks)).cast("int")
+        return _with(lowest, lambda at: F.when(at.isNull(), state).otherwise(merged(state, at)))
 
-    turns = F.when(size > 1, F.sequence(F.lit(2), size)).otherwise(F.array().cast("array<int>"))
-    return F.transform(F.aggregate(turns, single, turn), lambda part: _rank(F.xxhash64(part), table).cast("int"))
+    whole = F.aggregate(F.sequence(F.lit(1), size), F.struct(single.alias("parts"), pairs.alias("ranks")), turn, lambda state: state.parts)
+    return F.transform(F.filter(whole, lambda part: part.isNotNull()), lambda part: _rank(F.xxhash64(part), table).cast("int"))
 
 
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -97,7 +115,7 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     words = store(texts.select("block", "text").mapInArrow(_list_words(ranks), "block long, word binary"), "words")
     # stored on both sides, so that only one small plan carries the rank map
     distinct = store(words.select("word").distinct(), "distinct-words")
-    merged = store(distinct.select("word", merge_word(F.col("word"), rank_map(ranks)).alias("ids")), "merged-words")
+    merged = store(distinct.select("word", _with(rank_map(ranks), lambda table: merge_word(F.col("word"), table)).alias("ids")), "merged-words")
     known = words.join(merged, "word").select("block", "word", "ids")
     return texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         _assemble(ranks), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -106,19 +124,23 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
 
 def _list_words(ranks: dict[bytes, int]):
     def list_words(batches):
-        block, found = None, set()
+        block, words, chunks = None, set(), set()
         for batch in batches:
             for own, text in zip(batch.column("block").to_pylist(), batch.column("text"), strict=True):
                 if own != block:
-                    yield from _word_batches(block, found, ranks)
-                    block, found = own, set()
-                found.update(_WORDS.findall(text.as_py()))
-        yield from _word_batches(block, found, ranks)
+                    yield from _word_batches(block, words, chunks, ranks)
+                    block, words, chunks = own, set(), set()
+                first, rest = split_chunks(text.as_py())
+                words.update(_WORDS.findall(first))
+                chunks.update(rest)
+        yield from _word_batches(block, words, chunks, ranks)
 
     return list_words
 
 
-def _word_batches(block: int | None, words: set[str], ranks: dict[bytes, int]):
+def _word_batches(block: int | None, words: set[str], chunks: set[str], ranks: dict[bytes, int]):
+    for chunk in chunks:
+        words.update(_WORDS.findall(f" {chunk}"))
     left = [w for w in (word.encode() for word in words) if len(w) <= LONGEST_WORD and w not in ranks]
     for at in range(0, len(left), 50_000):
         part = left[at: at + 50_000]
@@ -132,15 +154,23 @@ def _assemble(ranks: dict[bytes, int]):
         for word, ids in zip(words.column("word"), words.column("ids"), strict=True):
             known[word.as_py().decode()] = np.array(ids.as_py(), dtype="<u4").tobytes()
         library = None
-        rows = []
-        for doc_id, text in zip(texts.column("doc_id").to_pylist(), texts.column("text"), strict=True):
-            found = []
-            for word in _WORDS.findall(text.as_py()):
+
+        def encode(part: str) -> bytes:
+            nonlocal library
+            words = _WORDS.findall(part)
+            for word in words:
                 if word not in known:
                     library = library or tiktoken.Encoding("ranks", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
                     known[word] = np.array(library.encode_ordinary(word), dtype="<u4").tobytes()
-                found.append(known[word])
-            ids = b"".join(found)
+            return b"".join([known[word] for word in words])
+
+        chunks: dict[str, bytes] = {}
+        rows = []
+        for doc_id, text in zip(texts.column("doc_id").to_pylist(), texts.column("text"), strict=True):
+            first, rest = split_chunks(text.as_py())
+            for chunk in set(rest).difference(chunks):
+                chunks[chunk] = encode(f" {chunk}")
+            ids = encode(first) + b"".join(map(chunks.__getitem__, rest))
             decoded = b"".join(pieces[np.frombuffer(ids, dtype="<u4")])
             rows.append((doc_id, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
         names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]

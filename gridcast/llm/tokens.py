@@ -48,6 +48,12 @@ def load_encoding(tokenizer_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def split_chunks(text: str) -> tuple[str, list[str]]:
+    """The chunk that begins a text, and the further ones without the space before each."""
+    first, *rest = _CUT.split(text) if _WIDE.search(text) else text.split(" ")
+    return first, rest
+
+
 class ChunkEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids, equal to those of the whole text at once.
 
@@ -60,7 +66,7 @@ class ChunkEncoder:
         self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        first, *rest = _CUT.split(text) if _WIDE.search(text) else text.split(" ")
+        first, rest = split_chunks(text)
         known = self._known.get
         found = [known(chunk) or self._learn(chunk) for chunk in rest]
         return self._ids(first) + b"".join(found)
