@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 import xxhash
@@ -151,8 +152,13 @@ def _assemble(ranks: dict[bytes, int]):
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
         pieces = np.array(sorted(ranks, key=ranks.get), dtype=object)
         known = {t.decode(): struct.pack("<I", i) for t, i in ranks.items() if _is_text(t)}
-        for word, ids in zip(words.column("word"), words.column("ids"), strict=True):
-            known[word.as_py().decode()] = np.array(ids.as_py(), dtype="<u4").tobytes()
+        for batch in words.select(["word", "ids"]).to_batches():
+            merged = batch.column("ids")
+            flat = merged.flatten().to_numpy().astype("<u4").tobytes()
+            ends = 4 * np.cumsum(pc.list_value_length(merged).to_numpy(), dtype=np.int64)
+            spans = zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True) if len(ends) else ()
+            spelt = batch.column("word").cast(pa.string()).to_pylist()
+            known.update((word, flat[a:b]) for word, (a, b) in zip(spelt, spans, strict=True))
         library = None
 
         def encode(part: str) -> bytes:
