@@ -19,12 +19,13 @@ RULES = (
     ("com/fr/", "allow"),
     ("com/de/", "block"),
 )
-#: Words that count as seen in so many blocked addresses before any is read.
+#: Words that count as standing in every blocked address before any is read.
 BLOCKED_WORDS = (
     "adult", "bet", "bets", "betting", "casino", "cheap", "escort", "gambling", "loan", "loans", "pills",
     "poker", "porn", "replica", "sex", "spam", "torrent", "viagra", "warez", "xxx",
 )
-_SEEN_BLOCKED = 2_000
+#: Added to the share of addresses that hold a word, so that rare words weigh little.
+_LEAST_SHARE = 0.01
 #: The most frequent words that names are split into, and the buckets that tokens are counted in.
 VOCABULARY = 50_000
 _BUCKETS = 1 << 16
@@ -102,21 +103,26 @@ class Segmenter:
 class UrlModel:
     """Log-odds for ``allow`` of the words of an address, by smoothed naive Bayes.
 
-    Both verdicts are equally likely beforehand: the rules say nothing about how common
-    good addresses are elsewhere.
+    ``counts`` has how many allowed and blocked addresses hold a word of each bucket, and
+    all of them under ``ALL``. Only shares count, so a larger table of the same kind gives
+    the same odds. A word never seen has none, and a blocked word counts as one that every
+    blocked address holds. Beforehand, an address is as likely allowed as they are.
     """
 
+    ALL = -1
+
     def __init__(self, words: dict[str, int], counts: dict[int, tuple[int, int]]):
         self.segmenter = Segmenter(words)
-        known = {b: list(n) for b, n in counts.items()}
-        for word in BLOCKED_WORDS:
-            known.setdefault(bucket_of(f"host:{word}"), [0, 0])[1] += _SEEN_BLOCKED
-        allow, block = (sum(n[k] for n in counts.values()) + _BUCKETS for k in (0, 1))
-        self._other = math.log(block / allow)
-        self._odds = {b: math.log((a + 1) / (n + 1)) + self._other for b, (a, n) in known.items()}
+        allowed, blocked = (max(1, n) for n in counts.get(self.ALL, (0, 0)))
+        shares = {b: (a / allowed, n / blocked) for b, (a, n) in counts.items() if b != self.ALL}
+        for bucket in {bucket_of(f"{kind}:{word}") for kind in ("host", "path") for word in BLOCKED_WORDS}:
+            shares[bucket] = (shares.get(bucket, (0.0, 0.0))[0], 1.0)
+        self._before = math.log((allowed / (allowed + blocked) + _LEAST_SHARE) / (blocked / (allowed + blocked) + _LEAST_SHARE))
+        self._odds = {b: math.log((a + _LEAST_SHARE) / (n + _LEAST_SHARE)) for b, (a, n) in shares.items()}
 
     def score(self, host: str, path: str) -> float:
-        return sum(self._odds.get(bucket_of(t), self._other) for t in self.segmenter.tokens(host, path))
+        buckets = {bucket_of(t) for t in self.segmenter.tokens(host, path)}
+        return self._before + sum(self._odds.get(b, 0.0) for b in buckets)
 
 
 def bucket_of(token: str) -> int:
@@ -130,7 +136,8 @@ def fit_urls(addresses: DataFrame, words: dict[str, int]) -> UrlModel:
     @F.pandas_udf("array<int>")
     def buckets(hosts: pd.Series, paths: pd.Series) -> pd.Series:
         segmenter = Segmenter(words)
-        return pd.Series([[bucket_of(t) for t in segmenter.tokens(h, p)] for h, p in zip(hosts, paths, strict=True)])
+        found = [{bucket_of(t) for t in segmenter.tokens(h, p)} for h, p in zip(hosts, paths, strict=True)]
+        return pd.Series([[UrlModel.ALL, *b] for b in found])
 
     allowed, blocked = (F.count_if(F.col("verdict") == v).alias(v) for v in ("allow", "block"))
     tokens = addresses.select("verdict", F.explode(buckets("host", "path")).alias("bucket"))

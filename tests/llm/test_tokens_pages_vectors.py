@@ -4,6 +4,7 @@ import hashlib
 import zlib
 
 import numpy as np
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,7 +15,7 @@ from gridcast.llm.sequences import pack_documents
 from gridcast.llm.similar_vectors import similar_vectors
 from gridcast.llm.tokens import SPLIT_PATTERN, default_rank_file, default_tokenizer_file
 from gridcast.llm.transcripts import parse_transcript, render_turns
-from gridcast.llm.url_filter import RULES, Segmenter, judge_urls
+from gridcast.llm.url_filter import RULES, Segmenter, UrlModel, bucket_of, judge_urls
 
 TEXTS = [None, "", " ", "a  b\n c", "It's 'll fine<|endoftext|> x", "é" * 80, "Straße — 東京 12345 !!", "word " * 1500, "x" * 300, "\t\r\n"]
 
@@ -75,6 +76,17 @@ def test_addresses_follow_the_longest_rule(spark):
     assert Segmenter({"the": 9, "sea": 5, "these": 2, "a": 9}).split("thesea") == ["the", "sea"]
 
 
+@pytest.mark.parametrize("copies", [1, 3_000])
+def test_address_verdicts_keep_with_table_size_and_language(copies):
+    words = {w: 9 for w in ("river", "boat", "shop", "news", "es", "en")}
+    counts = {UrlModel.ALL: (90 * copies, 10 * copies)}
+    for token, seen in (("host:river", (40, 0)), ("host:boat", (50, 2)), ("path:es", (20, 3)), ("path:en", (70, 7))):
+        counts[bucket_of(token)] = (seen[0] * copies, seen[1] * copies)
+    model = UrlModel(words, counts)
+    assert model.score("river.net", "/es/1") > 0 and model.score("news.shop.net", "/es/a/b/c/d/e") > 0
+    assert model.score("casino.net", "/en/1") < 0 and model.score("shop.net", "/en/casino") < 0
+
+
 def test_transcripts_find_speakers():
     text = "Human: How do I boil an egg?\nIt is large.\nAI: Ten minutes.\n\nNote: keep the lid on.\nHuman: Thanks"
     turns = parse_transcript(text)
