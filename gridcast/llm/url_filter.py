@@ -19,7 +19,7 @@ RULES = (
     ("com/fr/", "allow"),
     ("com/de/", "block"),
 )
-#: Words that count as standing in every blocked address before any is read.
+#: Addresses that hold one of these words teach what blocked addresses look like.
 BLOCKED_WORDS = (
     "adult", "bet", "bets", "betting", "casino", "cheap", "escort", "gambling", "loan", "loans", "pills",
     "poker", "porn", "replica", "sex", "spam", "torrent", "viagra", "warez", "xxx",
@@ -131,16 +131,23 @@ def bucket_of(token: str) -> int:
 
 
 def fit_urls(addresses: DataFrame, words: dict[str, int]) -> UrlModel:
-    """Learn from ``host, path, verdict``; every row counts."""
+    """Learn from every row of ``host, path``; those with a blocked word are the blocked ones.
 
-    @F.pandas_udf("array<int>")
-    def buckets(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        segmenter = Segmenter(words)
-        found = [{bucket_of(t) for t in segmenter.tokens(h, p)} for h, p in zip(hosts, paths, strict=True)]
-        return pd.Series([[UrlModel.ALL, *b] for b in found])
+    The rules' verdicts teach nothing: they follow from the top-level domain and the
+    language, so every word common under one of them would inherit its verdict.
+    """
 
-    allowed, blocked = (F.count_if(F.col("verdict") == v).alias(v) for v in ("allow", "block"))
-    tokens = addresses.select("verdict", F.explode(buckets("host", "path")).alias("bucket"))
+    @F.pandas_udf("struct<blocked: boolean, buckets: array<int>>")
+    def read(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
+        segmenter, found = Segmenter(words), []
+        for host, path in zip(hosts, paths, strict=True):
+            tokens = segmenter.tokens(host, path)
+            blocked = any(t.partition(":")[2] in BLOCKED_WORDS for t in tokens)
+            found.append((blocked, [UrlModel.ALL, *{bucket_of(t) for t in tokens}]))
+        return pd.DataFrame(found, columns=["blocked", "buckets"])
+
+    tokens = addresses.select(read("host", "path").alias("read")).select("read.blocked", F.explode("read.buckets").alias("bucket"))
+    allowed, blocked = F.count_if(~F.col("blocked")).alias("allow"), F.count_if("blocked").alias("block")
     counts = {r.bucket: (r.allow, r.block) for r in tokens.groupBy("bucket").agg(allowed, blocked).collect()}
     return UrlModel(words, counts)
 
@@ -148,14 +155,14 @@ def fit_urls(addresses: DataFrame, words: dict[str, int]) -> UrlModel:
 def judge_urls(pages: DataFrame, words: dict[str, int], rules: Iterable[tuple[str, str]] = RULES) -> DataFrame:
     """``page_id, host, path, rule, verdict, score`` for every row of ``pages(page_id, url)``.
 
-    Where no rule fits, naive Bayes decides; it learns from the addresses that rules
-    decide and from known words of blocked ones. ``score`` is its log-odds for ``allow``.
+    Where no rule fits, naive Bayes decides; it learns from all addresses which words go
+    with known words of blocked ones. ``score`` is its log-odds for ``allow``.
     A missing address, and one without ``://``, has an empty host and path.
     """
     parsed = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path")).withColumn(
         "fixed", matching_rule(F.col("host"), F.col("path"), tuple(rules))
     )
-    model = fit_urls(parsed.where("fixed IS NOT NULL").select("host", "path", "fixed.verdict"), words)
+    model = fit_urls(parsed.select("host", "path"), words)
 
     @F.pandas_udf("double")
     def score(hosts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:

@@ -87,6 +87,15 @@ def test_address_verdicts_keep_with_table_size_and_language(copies):
     assert model.score("casino.net", "/en/1") < 0 and model.score("shop.net", "/en/casino") < 0
 
 
+def test_rules_of_a_language_do_not_judge_other_addresses(spark):
+    ruled = [f"http://shop{i}.org/{lang}/{i}" for i in range(40) for lang in ("en", "fr")]
+    ruled += [f"http://boat.example.{end}/{lang}/{i}" for i in range(40) for end, lang in (("org", "es"), ("com", "de"))]
+    urls = [*ruled, "http://boat.net/es/7", "http://boat.example.com/en/7", "http://boat.net/en/casino"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in judge_urls(pages, {"shop": 3, "boat": 3}, RULES).collect()}
+    assert [found[len(ruled) + i] for i in range(3)] == ["allow", "allow", "block"]
+
+
 def test_transcripts_find_speakers():
     text = "Human: How do I boil an egg?\nIt is large.\nAI: Ten minutes.\n\nNote: keep the lid on.\nHuman: Thanks"
     turns = parse_transcript(text)
