@@ -90,16 +90,3 @@ def shingle_set(text: bytes | None, size: int) -> np.ndarray:
     found = shingle_hashes(find_words(text or b"")[0], size)
     found.sort()
     return found[np.concatenate(([True], found[1:] != found[:-1]))] if len(found) else found
-
-
-def run_hashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One hash per run of words; run i begins at word ``starts[i]`` and ends before the next."""
-    found = [np.empty(0, np.uint64)]
-    for at in range(0, len(starts), _BLOCK):
-        first = starts[at]
-        last = starts[at + _BLOCK] if at + _BLOCK < len(starts) else len(words)
-        place = np.arange(first, last)
-        run = np.repeat(starts[at: at + _BLOCK], np.diff(starts[at: at + _BLOCK], append=last))
-        weighted = words[first:last] * _POWERS[(place - run) % _BLOCK]
-        found.append(mix(np.add.reduceat(weighted, starts[at: at + _BLOCK] - first)))
-    return np.concatenate(found)

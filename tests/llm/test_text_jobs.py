@@ -78,13 +78,25 @@ def test_repeated_passages_go_and_offsets_name_them(spark):
     texts = [f"{own[0]} é {passage} {own[0]}x", f"{own[1]} {passage} {own[2]}", own[1] + "y", None, "", "Short. Short. Short."]
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS).withColumns({"removed": F.lit(1), "units": F.lit(2)})
     found = {x.document.doc_id: x for x in remove_repeats(docs).collect()}
-    assert [found[i].text for i in (0, 2, 3, 4, 5)] == [texts[i] for i in (0, 2, 3, 4, 5)]
+    assert [found[i].text for i in (3, 4, 5)] == texts[3:]
+    # 59 of the 60 words stand again, in the same document and in a later one
+    last = [own[i].split()[-1] for i in (0, 1)]
+    assert (found[0].text, found[2].text) == (f"{own[0]} é {passage} {last[0]}x", f"{last[1]}y")
     assert passage not in found[1].text and own[1] in found[1].text and own[2] in found[1].text
     (span,) = found[1].removed
     assert texts[1][span.start: span.end].strip() == passage
     assert texts[1][: span.start] + texts[1][span.end:] == found[1].text
 
 
+def test_passages_inside_sentences_go_whole(spark):
+    r = random.Random(9)
+    words = [prose(r, 100).split() for _ in range(4)]
+    middle = " ".join(words[0][20:75])
+    texts = [" ".join(words[0]), f"{' '.join(words[1])} {middle} {' '.join(words[2])}", " ".join(words[3] + words[0][:29])]
+    found = {x.document.doc_id: x for x in remove_repeats(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
+    assert [found[i].text for i in range(3)] == [texts[0], " ".join(words[1] + words[2]), texts[2]]
+
+
 def test_quality_counts_and_rules(spark):
     r = random.Random(6)
     good = [prose(r, r.randint(25, 80)) for _ in range(150)]
