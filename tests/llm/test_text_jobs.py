@@ -97,6 +97,15 @@ def test_passages_inside_sentences_go_whole(spark):
     assert [found[i].text for i in range(3)] == [texts[0], " ".join(words[1] + words[2]), texts[2]]
 
 
+def test_only_runs_of_one_earlier_place_go(spark):
+    r = random.Random(10)
+    names = [prose(r, 1).upper() for _ in range(60)]
+    shuffled = r.sample(names, 60)
+    rows = [(1, " ".join(names)), (2, " ".join(shuffled)), (2, " ".join(names[:40])), (3, " ".join(names[::-1]))]
+    found = remove_repeats(spark.createDataFrame(rows, DOCS)).collect()
+    assert {x.document.text: x.text for x in found} == {t: "" if t == rows[2][1] else t for _, t in rows}
+
+
 def test_quality_counts_and_rules(spark):
     r = random.Random(6)
     good = [prose(r, r.randint(25, 80)) for _ in range(150)]
