@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 SAMPLE_PER_LANGUAGE = 400
 CENTROIDS_PER_LANGUAGE = 6
 UNKNOWN = "und"
+#: Centroids of a smaller share of a language's sample are left out: they are odd or wrongly labelled texts.
+_LEAST_SHARE = 0.02
 #: Dimensions that the one- to three-byte grams are hashed to.
 _WIDTH = 1 << 13
 _BLOCK = 1 << 20
@@ -95,15 +97,29 @@ def fit_languages(
     for lang, vector in sample.mapInArrow(_sampled_vectors(idf), "lang string, vector binary").toLocalIterator():
         vectors.setdefault(lang, []).append(np.frombuffer(vector, dtype=np.float16).astype(np.float32))
 
-    languages, centroids, least = [], [], []
+    centres, held_out = {}, {}
     for lang in sorted(vectors):
         own = _unit(np.stack(vectors[lang]))
-        centres = _cluster(own, min(centroids_per_language, len(own)))
-        languages += [lang] * len(centres)
-        centroids.append(centres)
-        # a quarter of what nearly all own documents reach: foreign to every language, not just short
-        least += [float(np.quantile((own @ centres.T).max(axis=1), 0.01)) / 4] * len(centres)
-    return LanguageModel(languages, np.concatenate(centroids) if centroids else np.zeros((0, _WIDTH)), idf, np.array(least))
+        held_out[lang] = own[::4]
+        centres[lang] = _usual_centres(np.delete(own, np.s_[::4], axis=0) if len(own) > 1 else own, centroids_per_language)
+    if not centres:
+        return LanguageModel([], np.zeros((0, _WIDTH), np.float32), idf, np.zeros(0))
+    languages = [lang for lang, found in centres.items() for _ in found]
+    least = {lang: _least_cosine(lang, found, held_out) for lang, found in centres.items()}
+    return LanguageModel(languages, np.concatenate(list(centres.values())), idf, np.array([least[lang] for lang in languages]))
+
+
+def _usual_centres(vectors: np.ndarray, k: int) -> np.ndarray:
+    centres = _cluster(vectors, min(k, len(vectors)))
+    sizes = np.bincount((vectors @ centres.T).argmax(axis=1), minlength=len(centres))
+    return centres[sizes >= min(_LEAST_SHARE * len(vectors), sizes.max())]
+
+
+def _least_cosine(lang: str, centres: np.ndarray, held_out: dict[str, np.ndarray]) -> float:
+    """Midway between what nearly all held-out texts of the language reach and nearly none of the others."""
+    own = np.quantile((held_out[lang] @ centres.T).max(axis=1), 0.01)
+    others = [(texts @ centres.T).max(axis=1) for other, texts in held_out.items() if other != lang]
+    return float(own + (np.quantile(np.concatenate(others), 0.99) if others else 0)) / 2
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,8 +158,8 @@ def predict_language(text: Column | str, model: LanguageModel) -> Column:
 
     ``lang_pred`` is the language of the nearest centroid and ``score`` its cosine, 0 to
     1. A missing text and one without letters is ``und`` with score 0 and rejected. So
-    is, keeping its nearest language, a text farther from every centroid than the
-    training texts allow.
+    is, keeping its nearest language, a text about as far from its centroids as texts in
+    other languages are.
     """
     centroids = np.ascontiguousarray(model.centroids.T, dtype=np.float32)
 

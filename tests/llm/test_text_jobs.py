@@ -132,6 +132,17 @@ def test_languages_of_held_out_texts(spark):
     assert all(x.lang == x.p.lang_pred and 0 <= x.p.score <= 1 for x in found.collect())
 
 
+def test_languages_never_learnt_are_rejected(spark):
+    r = random.Random(11)
+    letters = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "ghijmnop"}
+    rows = [(prose(r, r.randint(40, 200), letters[lang]), lang) for lang in ("aa", "bb") for _ in range(120)]
+    rows.append((prose(r, 100, letters["cc"]), "aa"))  # one wrong label
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    texts = [(prose(r, 100, letters[lang]), lang) for lang in letters for _ in range(40)]
+    found = spark.createDataFrame(texts, "text string, lang string").select("lang", predict_language("text", model).alias("p"))
+    assert all(x.p.rejected == (x.lang == "cc") for x in found.collect())
+
+
 @pytest.mark.parametrize("lengths", [[], [1], [1024] * 3, [700] * 10 + [400] * 3, [random.Random(8).randint(1, 1024) for _ in range(3000)]])
 def test_packing_holds_every_piece_in_few_sequences(lengths):
     bins = plan_bins(Counter(lengths), 1024)
