@@ -28,12 +28,16 @@ def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document of the smallest doc_id of each group of similar ones.
 
-    Rows that repeat a doc_id count as one document; rows without one all stay.
+    Rows that repeat both doc_id and text count as one document, and different texts
+    under one doc_id as several; rows without doc_id all stay.
     """
-    groups = similar_groups(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
+    key = F.xxhash64("doc_id", "text")
+    known = docs.where("doc_id IS NOT NULL")
+    groups = similar_groups(known.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    members = groups.join(known.select(key.alias("key"), "doc_id").distinct(), "key")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key")
+    kept = known.select(F.struct("*").alias("document"), key.alias("key")).join(first, "key", "left_semi")
+    return kept.dropDuplicates(["key"]).select("document.*").union(docs.where("doc_id IS NULL"))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

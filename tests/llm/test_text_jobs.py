@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import near_duplicates
 from gridcast.llm.components import connected_components
 from gridcast.llm.language_id import fit_languages, predict_language
 from gridcast.llm.packing import plan_bins
@@ -49,6 +50,14 @@ def test_similar_documents_equal_all_pairs(spark):
     assert {x.doc_id: (x.n_shingles, x.component_id) for x in similar_groups(docs).collect()} == jaccard_groups(rows)
 
 
+def test_different_texts_under_one_id_stay(spark):
+    r = random.Random(12)
+    a, b, c = (prose(r, 50) for _ in range(3))
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (2, b), (3, b), (4, c), (5, ""), (6, None), (None, a), (None, a)], DOCS)
+    kept = near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (4, c), (5, ""), (6, None), (None, a), (None, a)])
+
+
 def test_large_groups_meet_in_blocks(spark, monkeypatch):
     monkeypatch.setattr("gridcast.llm.similar_documents._TREE_DOCS", 5)
     r = random.Random(4)
