@@ -14,6 +14,7 @@ from gridcast.llm.sequences import pack_documents
 from gridcast.llm.similar_documents import similar_groups
 from gridcast.llm.similar_vectors import similar_vectors
 from gridcast.llm.tables import read_table
+from gridcast.llm.text_filters import audit_texts
 from gridcast.llm.tokens import default_rank_file, default_tokenizer_file
 from gridcast.llm.url_filter import count_words, judge_urls
 
@@ -75,3 +76,8 @@ def encoded_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     part = F.struct("_metadata.file_path", "_metadata.file_block_start")
     return encode_texts(docs.select("doc_id", "text", part.alias("block")), default_rank_file())
+
+
+def filter_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return audit_texts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
