@@ -24,7 +24,9 @@ from gridcast.operators.checks import (
 from gridcast.plans import energy as energy_plans
 from gridcast.plans import features as feature_plans
 from gridcast.plans import households as household_plans
+from gridcast.plans import panel_linear
 from gridcast.plans import reports as report_plans
+from gridcast.plans import segments as segment_plans
 from gridcast.plans import weather as weather_plans
 from gridcast.plans.calendar import build_calendar
 from gridcast.operators.regression import fit_linear_min_norm, residual_udf
@@ -206,6 +208,27 @@ def approx_households_per_day_job(spark: SparkSession, data_dir: str) -> DataFra
     return household_plans.approx_households_per_day(Pipeline(spark, data_dir).classified)
 
 
+def complete_household_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return household_plans.complete_household_series(Pipeline(spark, data_dir).energy)
+
+
+def monthly_load_factor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return household_plans.monthly_load_factor(Pipeline(spark, data_dir).energy)
+
+
+def weather_normalised_consumption_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumption under the normal weather of the whole archive, beyond the analysed days too."""
+    p = Pipeline(spark, data_dir)
+    return household_plans.weather_normalised_consumption(p.energy, p.weather, p.weather_obs)
+
+
+def household_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the household profiles, which every round of the clustering reads, and segment them."""
+    p = Pipeline(spark, data_dir)
+    p.store.replace("household_profiles", segment_plans.household_profiles(p.energy, p.weather, p.calendar))
+    return segment_plans.segment_households(p.store.read("household_profiles"))
+
+
 # -- features ---------------------------------------------------------------------------
 def features_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored daily feature table after checking key and calendar."""
@@ -372,6 +395,54 @@ def panel_permutation_importance_job(spark: SparkSession, data_dir: str) -> Data
     return f.importance(model, matrix)
 
 
+def _stored_panel_split(p: Pipeline) -> DataFrame:
+    """The split household features, stored because fitting and scoring both read them."""
+    features = feature_plans.household_daily_features(p.energy, p.weather, p.calendar)
+    p.store.replace("panel_linear_rows", modelling.with_splits(features, ("household_id",)))
+    return p.store.read("panel_linear_rows")
+
+
+def panel_linear_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the linear forecasts of all households, with their overall errors beside them."""
+    p = Pipeline(spark, data_dir)
+    p.store.replace("panel_linear_forecasts", panel_linear.panel_linear_forecast(_stored_panel_split(p)))
+    forecasts = p.store.read("panel_linear_forecasts")
+    p.store.replace("panel_linear_metrics", modelling.evaluate_forecasts(forecasts))
+    return forecasts
+
+
+def panel_forecast_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return forecasts with ranges, with the share of actual values inside them."""
+    p = Pipeline(spark, data_dir)
+    p.store.replace("panel_forecast_ranges", panel_linear.panel_forecast_ranges(_stored_panel_split(p)))
+    ranges = p.store.read("panel_forecast_ranges")
+    inside = F.col("actual").between(F.col("lower"), F.col("upper")).cast("double")
+    p.store.replace("panel_range_coverage", ranges.agg(F.count("lower").alias("ranges"), F.avg(inside).alias("share_inside")))
+    return ranges
+
+
+def _stored_target_rows(p: Pipeline) -> DataFrame:
+    """Household features with the day each row forecasts, stored for several readers."""
+    features = feature_plans.household_daily_features(p.energy, p.weather, p.calendar, with_target_date=True)
+    p.store.replace("panel_target_rows", panel_linear.without_warmup(features))
+    return p.store.read("panel_target_rows")
+
+
+def panel_monthly_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel_linear.panel_monthly_backtest(_stored_target_rows(Pipeline(spark, data_dir)))
+
+
+def bottom_up_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return both forecasts of the daily mean, with their mean absolute errors."""
+    p = Pipeline(spark, data_dir)
+    p.store.replace("top_down_forecasts", linear_residual_forecast_job(spark, data_dir))
+    p.store.replace("bottom_up_forecasts", panel_linear.bottom_up_forecast(p.store.read("top_down_forecasts"), _stored_target_rows(p)))
+    forecasts = p.store.read("bottom_up_forecasts")
+    p.store.replace("bottom_up_metrics", forecasts.agg(
+        *[F.avg(F.abs(F.col("actual") - F.col(c))).alias(f"{c}_mae") for c in ("persistence", "top_down", "bottom_up")]))
+    return forecasts
+
+
 # -- update feed ------------------------------------------------------------------------
 def validate_meter_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every distinct message; write the rejected ones to a quarantine table."""

@@ -86,8 +86,8 @@ def features_daily_sql_variant(model_input: DataFrame) -> DataFrame:
     )
 
 
-def household_daily_features(energy: DataFrame, weather: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The 25 features for every household's own series, household_id first.
+def household_rows(energy: DataFrame, weather: DataFrame, calendar: DataFrame) -> DataFrame:
+    """All rows of every household's own series with their features and ``target_date``.
 
     Readings join the weather and calendar by broadcast (both one row per day), then
     one shuffle by household feeds all windows.
@@ -98,8 +98,15 @@ def household_daily_features(energy: DataFrame, weather: DataFrame, calendar: Da
         .select("household_id", "date", F.col("kwhr").cast("double").alias("consumption"),
                 *WEATHER_MEASURES, "dow", "doy")
     )
-    rows = feature_rows(base, ("household_id",))
-    return drop_incomplete_rows(rows).select("household_id", *FEATURE_TABLE_COLUMNS)
+    return feature_rows(base, ("household_id",), with_target_date=True)
+
+
+def household_daily_features(
+    energy: DataFrame, weather: DataFrame, calendar: DataFrame, with_target_date: bool = False
+) -> DataFrame:
+    """The 25 features for every household's own series, household_id first: complete rows only."""
+    columns = ["household_id", *FEATURE_TABLE_COLUMNS, *(["target_date"] if with_target_date else [])]
+    return drop_incomplete_rows(household_rows(energy, weather, calendar).select(*columns))
 
 
 def cascade_delete_features(features: DataFrame, calendar: DataFrame) -> DataFrame:

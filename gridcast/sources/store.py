@@ -71,8 +71,13 @@ class TableStore:
         return self.current(name) is not None
 
     # -- writing -----------------------------------------------------------------
+    @staticmethod
+    def new_name() -> str:
+        """A name that no earlier snapshot has and that sorts after them."""
+        return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
     def _new_version_path(self, name: str) -> str:
-        return f"{self.table_dir(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.table_dir(name)}/{self.new_name()}"
 
     def replace(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
         """Write ``df`` as the new current snapshot of table ``name`` (Parquet)."""

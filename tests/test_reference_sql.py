@@ -17,6 +17,8 @@ REFERENCE = {
     "household_monthly_profile": "households", "household_weekday_weekend": "households",
     "top_households_by_month": "households",
     "household_temperature_correlation": "households", "top_raw_row_households": "households",
+    "complete_household_series": "households", "monthly_load_factor": "households",
+    "weather_normalised_consumption": "households",
     "validate_meter_updates": "updates", "late_update_summary": "updates", "merge_meter_updates": "updates",
     "energy_as_of": "updates", "daily_mean_revisions": "updates", "stream_meter_updates": "updates",
     "stream_daily_mean": "updates",
