@@ -389,6 +389,14 @@ def household_forecast_accuracy_job(spark: SparkSession, data_dir: str) -> DataF
     return modelling.household_forecast_accuracy(_panel_forecasts(spark, data_dir))
 
 
+def panel_forecast_tomorrow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the coming day of every household with the saved panel model; train one only if none exists."""
+    f = Forecaster(spark, data_dir, panel=True)
+    if f.load() is None:
+        f.trained()
+    return f.tomorrow()
+
+
 def panel_permutation_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Forecaster(spark, data_dir, panel=True)
     model, _, matrix = f.trained()

@@ -8,11 +8,12 @@ Both models read a ``features`` array column and a ``y_delta`` label.
   a plain column expression, so scoring stays inside whole-stage code generation.
 * ``MLPTrainer`` trains a dense ReLU network (``23-64-32-1`` by default) with Adam on
   mean squared error, in ordered mini-batches without shuffling. Training is
-  data-parallel: rows are split into shards, every epoch each shard runs its
-  batches in one task from the broadcast weights, and the driver averages the
-  resulting weights by row count (parameter averaging). With one shard this is
-  exactly sequential mini-batch training. Validation error is aggregated on Spark
-  after every epoch and drives early stopping and learning-rate reduction.
+  data-parallel: rows are split into a set number of shards, every epoch each shard
+  streams its rows through one task, and an executor averages the resulting weights by
+  row count (parameter averaging), so the driver handles one set of weights at any size.
+  With one shard this is exactly sequential mini-batch training. Validation error is
+  aggregated on Spark after every epoch and drives early stopping and learning-rate
+  reduction.
 
 Only weights and scalar metrics travel to the driver; rows never do.
 """
@@ -108,11 +109,12 @@ class MLPConfig:
     epsilon: float = 1e-7
     seed: int = 42
     early_stopping_patience: int = 15
+    early_stopping_min_delta: float = 0.0
     reduce_lr_patience: int = 7
     reduce_lr_factor: float = 0.5
     reduce_lr_min_delta: float = 1e-4
     min_learning_rate: float = 1e-5
-    rows_per_shard: int = 50_000
+    shards: int = 1
 
 
 @dataclass
@@ -174,24 +176,16 @@ def _gradients(weights: list[np.ndarray], x: np.ndarray, y: np.ndarray) -> tuple
     return loss, grads
 
 
-def train_epoch(state: MLPState, x: np.ndarray, y: np.ndarray, cfg: MLPConfig, lr: float) -> tuple[float, int]:
-    """One pass over (x, y) in ordered batches; updates ``state`` in place.
-
-    Returns the sum of batch losses weighted by batch size and the row count.
-    """
-    total = 0.0
-    for start in range(0, len(y), cfg.batch_size):
-        xb = x[start : start + cfg.batch_size]
-        yb = y[start : start + cfg.batch_size]
-        loss, grads = _gradients(state.weights, xb, yb)
-        total += loss * len(yb)
-        state.step += 1
-        alpha = lr * math.sqrt(1 - cfg.beta2**state.step) / (1 - cfg.beta1**state.step)
-        for k, g in enumerate(grads):
-            state.m[k] = cfg.beta1 * state.m[k] + (1 - cfg.beta1) * g
-            state.v[k] = cfg.beta2 * state.v[k] + (1 - cfg.beta2) * g * g
-            state.weights[k] = state.weights[k] - alpha * state.m[k] / (np.sqrt(state.v[k]) + cfg.epsilon)
-    return total, len(y)
+def train_step(state: MLPState, x: np.ndarray, y: np.ndarray, cfg: MLPConfig, lr: float) -> float:
+    """One mini-batch of Adam; updates ``state`` in place and returns the summed loss."""
+    loss, grads = _gradients(state.weights, x, y)
+    state.step += 1
+    alpha = lr * math.sqrt(1 - cfg.beta2**state.step) / (1 - cfg.beta1**state.step)
+    for k, g in enumerate(grads):
+        state.m[k] = cfg.beta1 * state.m[k] + (1 - cfg.beta1) * g
+        state.v[k] = cfg.beta2 * state.v[k] + (1 - cfg.beta2) * g * g
+        state.weights[k] = state.weights[k] - alpha * state.m[k] / (np.sqrt(state.v[k]) + cfg.epsilon)
+    return loss * len(y)
 
 
 def _pack(arrays: list[np.ndarray]) -> bytes:
@@ -218,30 +212,86 @@ def residual_udf(weights: list[np.ndarray]):
     return score
 
 
-def _epoch_task(state_blob: bytes, cfg: MLPConfig, lr: float, order: tuple[str, ...]):
+def variant_udf(weights: list[np.ndarray]):
+    """A vectorised UDF of residuals: first that of ``features``, then for each feature that
+    of the row with only this feature taken from ``permuted``."""
+    frozen = [w.copy() for w in weights]
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def score(features: pd.Series, permuted: pd.Series) -> pd.Series:
+        if features.empty:
+            return pd.Series([], dtype=object)
+        x, other = np.stack(features.to_numpy()), np.stack(permuted.to_numpy())
+        found = [forward(frozen, x)]
+        for j in range(x.shape[1]):
+            own = x[:, j].copy()
+            x[:, j] = other[:, j]
+            found.append(forward(frozen, x))
+            x[:, j] = own
+        return pd.Series(list(np.column_stack(found)))
+
+    return score
+
+
+_EPOCH_SCHEMA = "shard int, rows long, loss double, state binary"
+
+
+def _epoch_task(state_blob: bytes, cfg: MLPConfig, lr: float):
+    """Stream the ordered rows of each shard through mini-batches; only one batch of rows is held."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if not b.empty]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(["shard", *order], kind="stable")
-        arrays = _unpack(state_blob)
-        k = (len(arrays) - 1) // 3
-        for shard, part in rows.groupby("shard", sort=True):
-            state = MLPState([a.copy() for a in arrays[:k]], [a.copy() for a in arrays[k : 2 * k]],
-                             [a.copy() for a in arrays[2 * k : 3 * k]], int(arrays[3 * k][0]))
-            x = np.stack(part["features"].to_numpy())
-            y = part["y_delta"].to_numpy(dtype=float)
-            loss, n = train_epoch(state, x, y, cfg, lr)
-            blob = _pack(state.weights + state.m + state.v + [np.array([state.step])])
-            yield pd.DataFrame({"shard": [int(shard)], "rows": [n], "loss": [loss], "state": [blob]})
+        shard, state, rows, loss = None, None, 0, 0.0
+        x, y = None, None
+
+        def finish() -> pd.DataFrame:
+            nonlocal loss
+            if len(y):
+                loss += train_step(state, x, y, cfg, lr)
+            return pd.DataFrame({"shard": [shard], "rows": [rows], "loss": [loss], "state": [_state_blob(state)]})
+
+        for batch in batches:
+            for number, part in batch.groupby("shard", sort=True):
+                if number != shard:
+                    if shard is not None:
+                        yield finish()
+                    shard, state, rows, loss = int(number), _read_state(state_blob), 0, 0.0
+                    x, y = np.empty((0, cfg.layers[0])), np.empty(0)
+                x = np.vstack((x, np.stack(part["features"].to_numpy())))
+                y = np.append(y, part["y_delta"].to_numpy(dtype=float))
+                rows += len(part)
+                whole = len(y) // cfg.batch_size * cfg.batch_size
+                for start in range(0, whole, cfg.batch_size):
+                    stop = start + cfg.batch_size
+                    loss += train_step(state, x[start:stop], y[start:stop], cfg, lr)
+                x, y = x[whole:], y[whole:]
+        if shard is not None:
+            yield finish()
 
     return run
 
 
+def _average_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The states of all shards as one, weighted by rows; the order of shards is fixed."""
+    frames = [b for b in batches if not b.empty]
+    if frames:
+        parts = pd.concat(frames).sort_values("shard")
+        total, states = int(parts["rows"].sum()), [_unpack(blob) for blob in parts["state"]]
+        shares = parts["rows"].to_numpy() / total
+        mean = [sum(array * share for array, share in zip(arrays, shares, strict=True)) for arrays in zip(*states, strict=True)]
+        mean[-1] = max(s[-1] for s in states)  # steps of Adam, those of the largest shard
+        yield pd.DataFrame({"shard": [0], "rows": [total], "loss": [parts["loss"].sum()], "state": [_pack(mean)]})
+
+
 def _state_blob(state: MLPState) -> bytes:
     return _pack(state.weights + state.m + state.v + [np.array([state.step])])
 
 
+def _read_state(blob: bytes) -> MLPState:
+    arrays = _unpack(blob)
+    k = (len(arrays) - 1) // 3
+    return MLPState(arrays[:k], arrays[k:2 * k], arrays[2 * k:3 * k], int(arrays[-1][0]))
+
+
 @dataclass
 class TrainingResult:
     weights: list[np.ndarray]
@@ -270,7 +320,7 @@ class MLPTrainer:
         cfg = self.config
         fit_rows = (
             fit.select("shard", *order, "features", "y_delta")
-            .repartition(max(1, n_shards), "shard")
+            .repartitionByRange(max(1, n_shards), "shard")
             .sortWithinPartitions("shard", *order)
             .checkpoint()
         )
@@ -285,21 +335,17 @@ class MLPTrainer:
         best_epoch = 0
         history = []
         for epoch in range(1, cfg.max_epochs + 1):
-            parts = fit_rows.mapInPandas(
-                _epoch_task(_state_blob(state), cfg, lr, order), "shard int, rows long, loss double, state binary"
-            ).collect()
-            if not parts:
+            shards = fit_rows.mapInPandas(_epoch_task(_state_blob(state), cfg, lr), _EPOCH_SCHEMA)
+            if n_shards > 1:
+                shards = shards.repartition(1).mapInPandas(_average_task, _EPOCH_SCHEMA)
+            whole = next(iter(shards.collect()), None)
+            if whole is None:
                 break
-            parts.sort(key=lambda r: r["shard"])
-            total = sum(r["rows"] for r in parts)
-            unpacked = [_unpack(r["state"]) for r in parts]
-            k = len(state.weights)
-            avg = [sum(u[i] * (r["rows"] / total) for u, r in zip(unpacked, parts)) for i in range(3 * k)]
-            state = MLPState(avg[:k], avg[k : 2 * k], avg[2 * k :], max(int(u[3 * k][0]) for u in unpacked))
-            train_loss = sum(r["loss"] for r in parts) / total
+            state = _read_state(whole["state"])
+            train_loss = whole["loss"] / whole["rows"]
             val_mae = self._validation_mae(val_rows, state.weights) if has_validation else train_loss
             history.append([epoch, train_loss, val_mae, lr, False])
-            if val_mae < best_es:
+            if val_mae < best_es - cfg.early_stopping_min_delta:
                 best_es, wait_es = val_mae, 0
                 best_weights = [w.copy() for w in state.weights]
                 best_epoch = epoch

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gridcast.operators.permutation import bucket_bits, global_rank, permute_array_elements
+from gridcast.operators.permutation import bucket_bits, global_rank, permuted_elements
 from gridcast.operators.regression import (
     MLPConfig,
     MLPTrainer,
@@ -91,11 +91,19 @@ def test_global_rank_is_a_bijection(spark):
 def test_permutation_is_a_true_seeded_permutation(spark):
     rows = [(i, [float(i), float(10 * i)]) for i in range(50)]
     df = spark.createDataFrame(rows, "k int, features array<double>")
-    out = permute_array_elements(df, ["k"], "features", 2, seed=42, rows=50).collect()
+    out = permuted_elements(df, ["k"], "features", 2, seed=42, rows=50).collect()
+    assert sorted(r.k for r in out) == list(range(50)) and all(r.features == rows[r.k][1] for r in out)
     for j in (0, 1):
-        got = sorted(r.features[j] for r in out if r.feature_index == j)
-        assert got == sorted(float(i * (10 if j else 1)) for i in range(50))
-        others = {r.k: r.features[1 - j] for r in out if r.feature_index == j}
-        assert all(others[k] == float(k * (1 if j else 10)) for k in others)
-    again = permute_array_elements(df, ["k"], "features", 2, seed=42, rows=50).collect()
+        assert sorted(r.permuted[j] for r in out) == [float(i * (10 if j else 1)) for i in range(50)]
+    assert [r.permuted[0] * 10 for r in out] != [r.permuted[1] for r in out]
+    again = permuted_elements(df.repartition(5), ["k"], "features", 2, seed=42, rows=50).collect()
     assert sorted(map(tuple, out)) == sorted(map(tuple, again))
+
+
+def test_shards_train_alike_in_any_partitioning(spark):
+    df, n = _series_matrix(spark)
+    fit = df.withColumn("shard", F.pmod(F.hash("date"), F.lit(3)))
+    cfg = MLPConfig(layers=(5, 8, 1), max_epochs=3, batch_size=16)
+    one = MLPTrainer(cfg).fit(fit, df, 3)
+    other = MLPTrainer(cfg).fit(fit.repartition(6), df, 3)
+    assert all(np.allclose(a, b, atol=1e-12) for a, b in zip(one.weights, other.weights, strict=True))

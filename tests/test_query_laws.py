@@ -1,11 +1,16 @@
 """Queries without reference SQL, checked against brute-force versions and their laws."""
 
+import datetime as dt
 import math
+import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gridcast import jobs
+from gridcast.plans import modelling
+from gridcast.plans.forecast import Forecaster
 from gridcast.plans.pipeline import Pipeline
 
 
@@ -93,3 +98,38 @@ def test_panel_forecaster_rows_match_test_split(spark, folder):
     for hh, row in accuracy.items():
         assert row.test_rows == baseline[hh].test_rows
         assert row.baseline_mae == pytest.approx(baseline[hh].mae)
+
+
+def test_saved_panel_model_forecasts_tomorrow(spark, folder):
+    jobs.train_panel_forecaster_job(spark, folder)
+    f = Forecaster(spark, folder, panel=True)
+    model, scaler = f.load()
+    tomorrow = jobs.panel_forecast_tomorrow_job(spark, folder).collect()
+    latest = max(r.date for r in Pipeline(spark, folder).model_input.select("date").collect())
+    assert tomorrow and {r.date for r in tomorrow} == {latest}
+    assert all(r.target_date == latest + dt.timedelta(days=1) and math.isfinite(r.predicted) for r in tomorrow)
+    # the same model scores a test row as it did when it was trained
+    matrix = modelling.model_matrix(spark.read.parquet(model.rows_path), scaler, f.keys)
+    again = {(r.household_id, r.date): r.predicted for r in f.forecasts(model, matrix).collect()}
+    for r in f.pipeline.store.read("panel_forecasts").collect():
+        assert r.predicted == pytest.approx(again[r.household_id, r.date], rel=1e-9)
+
+
+def test_half_finished_save_is_never_loaded(spark, folder):
+    f = Forecaster(spark, folder)
+    f.trained()
+    model, scaler = f.load()
+    half = f.pipeline.store._new_version_path(f.table)  # written, but never committed
+    spark.createDataFrame([("other",)], "fingerprint string").write.parquet(half)
+    os.remove(os.path.join(half, "_SUCCESS"))
+    again, same_scaler = f.load()
+    assert same_scaler == scaler and again.history == model.history
+    assert all(np.array_equal(a, b) for a, b in zip(again.weights, model.weights, strict=True))
+
+
+def test_incomplete_features_are_not_trained_on(spark, folder, monkeypatch):
+    f = Forecaster(spark, folder)
+    broken = f.split_features().withColumn("pressure", F.when(F.col("pos") != 3, F.col("pressure")))
+    monkeypatch.setattr(f, "split_features", lambda: broken)
+    with pytest.raises(jobs.IntegrityError, match="completeness"):
+        f.train()
