@@ -9,6 +9,8 @@ the stored snapshot, so what a caller sees is what later jobs will read.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,9 @@ from gridcast.plans import updates as update_plans
 from gridcast.sources.store import TableStore
 from gridcast.plans.forecast import HISTORY_SCHEMA, Forecaster
 from gridcast.plans.pipeline import Pipeline
+from gridcast.sources.tables import table_path
+from gridcast.streaming import updates as streaming
+from gridcast.streaming.merged_table import MergedEnergy
 
 
 # -- preparation -----------------------------------------------------------------
@@ -464,18 +469,23 @@ def late_update_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_plans.late_update_summary(Pipeline(spark, data_dir).meter_updates)
 
 
-def merge_meter_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the whole feed into the loaded energy table and store the result.
+def _merged_energy(spark: SparkSession, data_dir: str) -> MergedEnergy:
+    """The merged table of this folder, brought up to date with the feed files not yet applied.
 
-    The merged table keeps each row's winning message, so merging the same messages
-    into it again (``update_plans.upsert``) leaves it unchanged.
+    Table and progress lie in one folder of the store, so a later call goes on where the
+    last one stopped. New raw readings start a new one.
     """
     p = Pipeline(spark, data_dir)
-    status = update_plans.message_status(p.meter_updates, p.period)
-    p.store.replace("update_quarantine", status.where(F.col("status").isin("out_of_range", "bad_id")))
-    merged = update_plans.upsert(update_plans.with_provenance(p.energy), update_plans.winners(p.meter_updates))
-    p.store.replace("energy_merged", merged)
-    return p.store.read("energy_merged").select("household_id", "date", "kwhr")
+    raw = json.dumps(p.store.files(table_path(data_dir, "meter_days")))
+    root = f"{p.store.root}/merged-{hashlib.sha1(raw.encode()).hexdigest()[:12]}"
+    table = MergedEnergy(TableStore(spark, root), p.period)
+    streaming.run_update_stream(spark, data_dir, table, f"{root}/progress", energy=p.energy, file_glob=None)
+    return table
+
+
+def merge_meter_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the messages that are new in the feed to the stored energy table and return it."""
+    return _merged_energy(spark, data_dir).energy().select("household_id", "date", "kwhr")
 
 
 DEFAULT_AS_OF = dt.datetime(2013, 1, 1, tzinfo=dt.timezone.utc)
@@ -493,31 +503,14 @@ def daily_mean_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_plans.daily_mean_revisions(p.daily_mean, after)
 
 
-def _stream_run(spark: SparkSession, data_dir: str):
-    """Run the update stream over the feed into fresh streamed tables of this folder."""
-    import uuid
-
-    from gridcast.session import checkpoint_dir
-    from gridcast.streaming import updates as streaming
-
-    p = Pipeline(spark, data_dir)
-    run = uuid.uuid4().hex[:12]
-    store = TableStore(spark, f"{p.store.root}/streams/{run}")
-    checkpoint = f"{checkpoint_dir(spark).rstrip('/')}/gridcast-streams/{run}"
-    streaming.run_update_stream(spark, data_dir, store, checkpoint, energy=p.energy, period=p.period, file_glob=None)
-    return p, store, streaming
-
-
 def stream_meter_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed as a stream and return the streamed energy table."""
-    _, store, streaming = _stream_run(spark, data_dir)
-    return store.read(streaming.ENERGY_TABLE).select("household_id", "date", "kwhr")
+    return _merged_energy(spark, data_dir).energy().select("household_id", "date", "kwhr")
 
 
 def stream_daily_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed as a stream and return the incrementally kept daily means."""
-    _, store, streaming = _stream_run(spark, data_dir)
-    return store.read(streaming.DAILY_TABLE).select("date", "consumption")
+    return _merged_energy(spark, data_dir).daily_means()
 
 
 def stream_windowed_counts_watermark_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,7 +518,6 @@ def stream_windowed_counts_watermark_job(spark: SparkSession, data_dir: str) ->
     import uuid
 
     from gridcast.session import checkpoint_dir
-    from gridcast.streaming import updates as streaming
 
     p = Pipeline(spark, data_dir)
     run = uuid.uuid4().hex[:12]

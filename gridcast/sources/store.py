@@ -49,6 +49,21 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def names(self, folder: str) -> list[str]:
+        """Names of the tables in a folder of the store."""
+        base = self._path(self.table_dir(folder))
+        fs = self._fs(base)
+        return [s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory()] if fs.exists(base) else []
+
+    def files(self, path: str) -> list[list]:
+        """Path, length and time of change of every file at ``path``, in order."""
+        base = self._path(path)
+        found, files = self._fs(base).listFiles(base, True), []
+        while found.hasNext():
+            file = found.next()
+            files.append([file.getPath().toString(), file.getLen(), file.getModificationTime()])
+        return sorted(files)
+
     def versions(self, name: str) -> list[str]:
         """Committed snapshot paths of a table, oldest first."""
         base = self._path(self.table_dir(name))

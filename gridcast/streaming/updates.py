@@ -1,12 +1,8 @@
 """Streaming application of the update feed.
 
-``run_update_stream`` reads the feed folder as a file stream and, in every
-micro-batch, merges the batch's winning messages into the stored energy table and
-refreshes the daily means of the days those messages touched. Both writes are new
-snapshots of the table store, published only when complete, and the merge is
-idempotent (a message older than the one applied for its key changes nothing), so
-a batch that is re-run after a failure, or a restart from the checkpoint, ends in
-the same tables.
+``run_update_stream`` reads the feed folder as a file stream and merges every micro-batch
+into a ``MergedEnergy`` table. The checkpoint records which files are applied, so a rerun
+without new files writes nothing, and a batch that a failure cut short is repeated.
 
 ``windowed_message_counts`` counts messages per reading day with an event-time
 watermark: a message for a day whose window has closed is dropped.
@@ -17,15 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.config import DEFAULT_PERIOD, Period
-from gridcast.plans import energy as energy_plans
-from gridcast.plans import updates as update_plans
-from gridcast.sources.store import TableStore
 from gridcast.sources.tables import METER_UPDATES_SCHEMA
+from gridcast.streaming.merged_table import MergedEnergy
 
-ENERGY_TABLE = "energy_stream"
-DAILY_TABLE = "avg_consumption_stream"
-QUARANTINE_TABLE = "update_quarantine_stream"
 _DAY = 86_400
 
 
@@ -43,66 +33,31 @@ def read_update_stream(spark: SparkSession, folder: str, file_glob: str = "meter
     return reader.parquet(folder)
 
 
-def seed_tables(store: TableStore, energy: DataFrame) -> None:
-    """Start the streamed tables from the loaded energy table and its daily means.
-
-    The energy table comes last: it shows that both are complete.
-    """
-    store.replace(DAILY_TABLE, energy_plans.daily_mean(energy))
-    store.replace(ENERGY_TABLE, update_plans.with_provenance(energy))
-
-
-def apply_batch(store: TableStore, batch: DataFrame, period: Period = DEFAULT_PERIOD) -> None:
-    """Merge one batch of messages into the stored tables."""
-    incoming = update_plans.winners(batch, period)
-    rejected = update_plans.distinct_messages(batch).where(update_plans.invalid_reason(period).isNotNull())
-    if not rejected.isEmpty():
-        status = rejected.select("update_id", "household_id", "reading_date", "kwh", "received_at",
-                                 update_plans.invalid_reason(period).alias("status"))
-        if store.exists(QUARANTINE_TABLE):
-            status = store.read(QUARANTINE_TABLE).unionByName(status).dropDuplicates(["update_id"])
-        store.replace(QUARANTINE_TABLE, status)
-    current = store.read(ENERGY_TABLE)
-    merged = update_plans.upsert(current, incoming)
-    store.replace(ENERGY_TABLE, merged)
-    # The days of the batch get a new mean even if the energy table already holds its
-    # messages: a run may have stopped between the two writes.
-    new = store.read(ENERGY_TABLE)
-    touched = F.broadcast(incoming.select("date").distinct())
-    fresh = energy_plans.daily_mean(new.join(touched, "date", "left_semi").select("household_id", "date", "kwhr"))
-    kept = store.read(DAILY_TABLE).join(touched, "date", "left_anti")
-    store.replace(DAILY_TABLE, kept.unionByName(fresh))
-
-
 def run_update_stream(
     spark: SparkSession,
     folder: str,
-    store: TableStore,
+    table: MergedEnergy,
     checkpoint: str,
     energy: DataFrame | None = None,
-    period: Period = DEFAULT_PERIOD,
     file_glob: str | None = "meter_updates*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Process every available file of the feed, then stop.
 
     Without ``file_glob``, ``folder`` is a data folder whose ``meter_updates`` table is
-    the feed. ``energy`` seeds the tables when they do not exist yet. Progress is recorded in
+    the feed. ``energy`` seeds the table when it does not exist yet. Progress is recorded in
     ``checkpoint``; running again with the same checkpoint continues where the last
     run stopped.
     """
-    if not store.exists(ENERGY_TABLE):
+    if not table.exists():
         if energy is None:
-            raise ValueError("the streamed energy table does not exist; pass the loaded energy table to seed it")
-        seed_tables(store, energy)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(store, batch, period)
+            raise ValueError("the merged energy table does not exist; pass the loaded energy table to seed it")
+        table.seed(energy)
 
     query = (
         (read_update_stream(spark, folder, file_glob, max_files_per_trigger) if file_glob
          else read_update_table(spark, folder))
-        .writeStream.foreachBatch(each_batch)
+        .writeStream.foreachBatch(table.apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -1,5 +1,8 @@
 import datetime as dt
 import os
+from decimal import Decimal
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from gridcast.plans import updates as U
 from gridcast.sources.store import TableStore
 from gridcast.sources.tables import METER_UPDATES_SCHEMA
 from gridcast.streaming import updates as streaming
+from gridcast.streaming.merged_table import MergedEnergy
 
 D1 = dt.date(2012, 5, 1)
 T0 = dt.datetime(2012, 6, 1, tzinfo=dt.timezone.utc)
@@ -68,17 +72,62 @@ def test_as_of_sees_only_earlier_messages(spark):
     assert none == {"A": 1.0, "B": 2.0, "C": 3.0}
 
 
-def test_stream_restart_applies_each_message_once(spark, scratch_dir):
-    feed = os.path.join(scratch_dir, "feed")
+def contents(table):
+    readings = sorted(tuple(r) for r in table.energy().select("household_id", "kwhr", "update_id").collect())
+    return readings, [tuple(r) for r in table.daily_means().collect()], sorted(r.update_id for r in table.rejected().collect())
+
+
+def snapshots(folder):
+    return sorted(p for p, _, files in os.walk(folder) if "_SUCCESS" in files)
+
+
+def test_interrupted_stream_ends_like_an_uninterrupted_one(spark, scratch_dir):
+    feed, checkpoint = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "progress")
     msgs = messages(spark)
-    msgs.where(F.col("update_id") <= 3).coalesce(1).write.parquet(os.path.join(feed, "part1"))
-    store = TableStore(spark, os.path.join(scratch_dir, "store"))
-    checkpoint = os.path.join(scratch_dir, "checkpoint")
-    streaming.run_update_stream(spark, feed + "/part1", store, checkpoint, energy=energy_rows(spark), file_glob="*.parquet")
-    first = {r.household_id: r.kwhr for r in store.read(streaming.ENERGY_TABLE).collect()}
-    assert first == {"A": 11.0, "B": None, "C": 3.0}
-    # A restart with the same checkpoint and no new files changes nothing.
-    streaming.run_update_stream(spark, feed + "/part1", store, checkpoint, file_glob="*.parquet")
-    assert {r.household_id: r.kwhr for r in store.read(streaming.ENERGY_TABLE).collect()} == first
-    means = {r.date: r.consumption for r in store.read(streaming.DAILY_TABLE).collect()}
-    assert float(means[D1]) == (11.0 + 3.0) / 2
+    msgs.where("update_id <= 3").coalesce(1).write.parquet(feed)
+    table = MergedEnergy(TableStore(spark, os.path.join(scratch_dir, "store")))
+
+    def run(**more):
+        streaming.run_update_stream(spark, feed, table, checkpoint, file_glob="*.parquet", **more)
+
+    # the run stops after the batch's changes are written and before its daily means are
+    write = table.store.replace
+
+    def stop_at_means(name, df, *args):
+        if name.startswith("means/"):
+            raise RuntimeError("stopped")
+        return write(name, df, *args)
+
+    table.store.replace = stop_at_means
+    with pytest.raises(Exception, match="stopped"):
+        run(energy=energy_rows(spark))
+    table.store.replace = write
+    msgs.where("update_id > 3").coalesce(1).write.mode("append").parquet(feed)
+    run()
+    run()
+
+    whole = MergedEnergy(TableStore(spark, os.path.join(scratch_dir, "whole")))
+    whole.seed(energy_rows(spark))
+    whole.apply(msgs, 0)
+    assert contents(table) == contents(whole)
+    assert contents(table)[0] == [("A", 11.0, 2), ("B", None, 3), ("C", 30.0, 5), ("D", 4.0, 6)]
+    assert contents(table)[1:] == ([(D1, Decimal("15.0000"))], [7, 8])
+
+    # without new files a rerun writes nothing
+    before = snapshots(table.store.root)
+    run()
+    assert snapshots(table.store.root) == before
+
+
+def test_compaction_changes_nothing_that_readers_see(spark, scratch_dir):
+    table = MergedEnergy(TableStore(spark, scratch_dir), most_batches=1)
+    table.seed(energy_rows(spark))
+    expected = None
+    for batch in range(4):
+        # an older message after a newer one must not win, before or after a compaction
+        table.apply(messages(spark).where(F.col("update_id").isin([2, 7] if batch == 0 else [1, 3 + batch])), batch)
+        expected = contents(table)
+        table.compact()
+        assert contents(table) == expected
+    assert expected[0][0] == ("A", 11.0, 2)
+    assert table.store.read("state").first().through_batch == 3
