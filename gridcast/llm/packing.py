@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-GROUPS = 32
-#: Pieces up to this share of the capacity fill gaps instead of taking part in configurations.
-SHORT = 1 / 8
+GROUPS = 512
+#: Pieces up to a share of the capacity fill gaps instead of taking part in configurations.
+#: Which share packs best depends on the lengths, so each is planned and the best plan kept.
+SHORT = (1 / 8, 1 / 3, 1)
 
 
 @dataclass
@@ -27,8 +28,16 @@ class Bins:
     free: int
 
 
-def plan_bins(counts: dict[int, int], capacity: int, groups: int = GROUPS, short: float = SHORT) -> list[Bins]:
-    """Sequences for ``counts[length]`` pieces of every length from 1 to ``capacity``."""
+def plan_bins(counts: dict[int, int], capacity: int, groups: int = GROUPS, short: tuple[float, ...] = SHORT) -> list[Bins]:
+    """Sequences for ``counts[length]`` pieces of every length from 1 to ``capacity``.
+
+    With a share of 1 in ``short`` the plan needs no more sequences than plain best-fit does.
+    """
+    plans = [_plan(counts, capacity, groups, share) for share in short]
+    return min(plans, key=lambda bins: sum(b.count for b in bins))
+
+
+def _plan(counts: dict[int, int], capacity: int, groups: int, short: float) -> list[Bins]:
     left = np.zeros(capacity + 1, dtype=object)
     for length, count in counts.items():
         left[length] = count

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,3 +169,18 @@ def test_packing_holds_every_piece_in_few_sequences(lengths):
             gaps.remove(gap)
         gaps.append((1024 if gap is None else gap) - length)
     assert sum(b.count for b in bins) <= 1.02 * len(gaps) + 1
+
+
+def test_packing_needs_no_more_sequences_than_best_fit():
+    rng = np.random.default_rng(11)
+    for scale in (300, 500, 800):
+        lengths = np.minimum(rng.lognormal(np.log(scale), 0.6, size=8_000).astype(int) + 1, 1024)
+        gaps, used = np.zeros(1025, dtype=int), 0  # sequences by free places
+        for length in sorted(lengths, reverse=True):
+            fitting = np.flatnonzero(gaps[length:])
+            gap = length + fitting[0] if len(fitting) else 1024
+            used += not len(fitting)
+            gaps[gap] -= bool(len(fitting))
+            gaps[gap - length] += 1
+        counts = dict(zip(*np.unique(lengths, return_counts=True), strict=True))
+        assert sum(b.count for b in plan_bins({int(n): int(c) for n, c in counts.items()}, 1024)) <= used
