@@ -12,6 +12,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text no reader sees.
 HIDDEN = frozenset("head iframe noscript object script style svg template title".split())
+#: What may stand in a head besides hidden elements. Anything else ends a head whose end tag is left out.
+_IN_HEAD = frozenset("base head html link meta".split())
 #: An element that opens closes an open one of these names, unless a list or table stands between.
 _CLOSES = {
     **{t: {"li"} for t in ("li",)}, **{t: {"dt", "dd"} for t in ("dt", "dd")}, "tr": {"tr", "td", "th"},
@@ -56,11 +58,12 @@ class PageTree(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._hidden:
-            if tag == self._hidden[-1]:
-                self._hidden.append(tag)
-            elif tag == "body" and self._hidden[-1] == "head":
+            in_head = self._hidden[-1] == "head"
+            if in_head and tag not in _IN_HEAD | HIDDEN:
                 self._hidden.clear()
             else:
+                if tag == self._hidden[-1] or in_head and tag in HIDDEN:
+                    self._hidden += [tag] if tag != "head" else []
                 return
         if tag in HIDDEN:
             self._hidden.append(tag)
@@ -91,7 +94,9 @@ class PageTree(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self._hidden:
-            if tag == self._hidden[-1]:
+            if tag == "head" and "head" in self._hidden:
+                self._hidden.clear()
+            elif tag == self._hidden[-1]:
                 self._hidden.pop()
         elif tag in INLINE:
             self._links -= tag == "a" and self._links > 0
@@ -101,6 +106,8 @@ class PageTree(HTMLParser):
             self._close({tag}, frozenset())
 
     def handle_data(self, data: str) -> None:
+        if self._hidden == ["head"] and data.strip():
+            self._hidden.clear()
         if not self._hidden:
             element = self.elements[self._open[-1]]
             element.blocks.setdefault(self._block, []).append(data)

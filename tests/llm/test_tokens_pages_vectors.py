@@ -123,3 +123,14 @@ def test_vectors_link_as_in_brute_force(spark):
     assert (got <= true).all() and got.sum() >= 0.9 * true.sum() > 0
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(900, 906))
     assert found[180].component_id == found[0].component_id == 0 and not found[180].kept
+
+
+@pytest.mark.parametrize("head", [
+    "<title>Shop news</title><meta charset=utf-8>", "<head><title>Shop news</title><link href=x>", "<head><style>p {}</style><script>if (a < b) c()</script></head>",
+    "<head><meta name=a><noscript><img src=x></noscript><title>t</title></head><body>",
+])
+def test_tags_of_head_and_body_may_be_left_out(spark, head):
+    sentences = "The garden behind the old mill opened again this spring, and many people came to see it. " * 4
+    page = f"<!doctype html><html lang=en>{head}<nav><ul><li><a href=/>Home</a></li></ul></nav><article><h1>News</h1><p>{sentences}</p></article>"
+    found = spark.createDataFrame([(page,)], "html string").select(main_text("html")).first()[0]
+    assert sentences.strip() in found and "Home" not in found and "Shop news" not in found
