@@ -93,5 +93,7 @@ def _encode_pieces(tokenizer_file: str, capacity: int, end: int):
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             columns = zip(*rows, strict=True) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+        # the worker lives on beside later stages, so it gives back what the batches took
+        pa.default_memory_pool().release_unused()
 
     return encode

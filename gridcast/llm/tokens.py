@@ -15,7 +15,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: A space between two other characters always starts a token, so texts are cut there.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _WIDE = re.compile(r"\s\s")
-_MOST_CHUNKS = 300_000
+_MOST_CHUNKS = 50_000
 
 
 def default_tokenizer_file() -> str:
