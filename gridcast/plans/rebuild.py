@@ -38,7 +38,9 @@ def rebuild_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     store.replace_csv("energy_file", p.prepared_energy)
     store.replace("date_definitions", p.calendar)
     calendar = store.read("date_definitions")
+    verify_keyed_table(calendar, ("date",), None, "date_definitions")
     store.replace("calendar", calendar.select("date"))
+    verify_keyed_table(store.read("calendar"), ("date",), calendar, "calendar")
 
     prepared_energy = store.read_csv("energy_file", energy_plans.PREPARED_ENERGY_SCHEMA)
     store.replace("energy", energy_plans.load_energy_rows(prepared_energy, p.period))
@@ -57,6 +59,7 @@ def rebuild_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store.replace("daily_model_input", daily_model_input(daily, weather, calendar))
     model_input = store.read("daily_model_input")
+    verify_keyed_table(model_input, ("date",), calendar, "daily_model_input")
 
     store.replace("features_daily", features_daily(model_input))
     features = store.read("features_daily")
