@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.hashing import find_words, shingle_hashes
-from gridcast.llm.tables import store
 
 #: Passages of so many words or more are removed where they stand again.
 MIN_WORDS = 30
@@ -65,7 +64,8 @@ def repeated_runs(docs: DataFrame, size: int) -> DataFrame:
         places = np.flatnonzero(marked[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1))
         return (find_runs(words, size)[places], places) if len(places) else (words[:0], places)
 
-    runs = store(texts.mapInArrow(_list_digests(candidates), schema), "passage-runs")
+    # Both sides of the join list the runs anew: that takes less than writing and reading them.
+    runs = texts.mapInArrow(_list_digests(candidates), schema)
     return (
         runs.join(_shared(runs), "digest").where("doc_id > first")
         .groupBy("doc_id", "text_hash").agg(F.collect_list("place").alias("places"))
