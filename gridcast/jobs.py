@@ -26,7 +26,7 @@ from gridcast.operators.checks import (
 from gridcast.plans import energy as energy_plans
 from gridcast.plans import features as feature_plans
 from gridcast.plans import households as household_plans
-from gridcast.plans import panel_linear
+from gridcast.plans import known_features, panel_linear, reading_changes
 from gridcast.plans import reports as report_plans
 from gridcast.plans import segments as segment_plans
 from gridcast.plans import weather as weather_plans
@@ -227,6 +227,20 @@ def weather_normalised_consumption_job(spark: SparkSession, data_dir: str) -> Da
     return household_plans.weather_normalised_consumption(p.energy, p.weather, p.weather_obs)
 
 
+def household_anomaly_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reading_changes.household_anomaly_days(Pipeline(spark, data_dir).energy)
+
+
+def household_level_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    return reading_changes.household_level_changes(p.energy, p.weather)
+
+
+def recover_stray_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    return reading_changes.recover_stray_readings(p.prepared_energy, p.energy, p.period)
+
+
 def household_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the household profiles, which every round of the clustering reads, and segment them."""
     p = Pipeline(spark, data_dir)
@@ -262,6 +276,14 @@ def household_daily_features_job(spark: SparkSession, data_dir: str) -> DataFram
     return p.store.read("household_features")
 
 
+def point_in_time_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the household features as they were known on each day."""
+    p = Pipeline(spark, data_dir)
+    features = known_features.point_in_time_features(p.energy, p.meter_updates, p.weather, p.calendar, p.period)
+    p.store.replace("point_in_time_features", features)
+    return p.store.read("point_in_time_features")
+
+
 # -- model preparation ----------------------------------------------------------------
 def _daily_split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.with_splits(Pipeline(spark, data_dir).features)

@@ -19,6 +19,7 @@ REFERENCE = {
     "household_temperature_correlation": "households", "top_raw_row_households": "households",
     "complete_household_series": "households", "monthly_load_factor": "households",
     "weather_normalised_consumption": "households",
+    "household_anomaly_days": "reading_changes", "recover_stray_readings": "reading_changes",
     "validate_meter_updates": "updates", "late_update_summary": "updates", "merge_meter_updates": "updates",
     "energy_as_of": "updates", "daily_mean_revisions": "updates", "stream_meter_updates": "updates",
     "stream_daily_mean": "updates",
