@@ -1,7 +1,10 @@
 """Household series: what is shuffled, stored and checked on the way to a model."""
 
+import datetime as dt
+
 import pytest
 
+from gridcast.operators.cleaning import drop_incomplete_rows, incomplete_rows
 from gridcast.plans.features import household_daily_features
 from gridcast.plans.pipeline import Pipeline
 
@@ -21,3 +24,12 @@ def test_readings_are_shuffled_once_and_without_weather(pipeline):
     assert len(shuffles) == 1
     other = household_daily_features(pipeline.energy, pipeline.weather, pipeline.calendar)
     assert features.exceptAll(other).isEmpty() and other.exceptAll(features).isEmpty()
+
+
+def test_incomplete_rows_are_found_without_a_shuffle(spark):
+    rows = [("a", 1.0, dt.date(2012, 1, 1)), (None, 1.0, dt.date(2012, 1, 1)), ("c", float("nan"), dt.date(2012, 1, 1)),
+            ("d", None, dt.date(2012, 1, 1)), ("e", 1.0, None), ("a", 1.0, dt.date(2012, 1, 1))]
+    df = spark.createDataFrame(rows, "id string, x double, day date")
+    found = incomplete_rows(df)
+    assert "Exchange" not in plan(found)
+    assert found.count() == 4 and drop_incomplete_rows(df).count() == 2 and drop_incomplete_rows(found).isEmpty()
