@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridcast.operators.cleaning import drop_incomplete_rows, incomplete_rows
 from gridcast.plans.features import household_daily_features
+from gridcast.plans.forecast import Forecaster
 from gridcast.plans.pipeline import Pipeline
 
 
@@ -33,3 +35,20 @@ def test_incomplete_rows_are_found_without_a_shuffle(spark):
     found = incomplete_rows(df)
     assert "Exchange" not in plan(found)
     assert found.count() == 4 and drop_incomplete_rows(df).count() == 2 and drop_incomplete_rows(found).isEmpty()
+
+
+def test_stored_training_rows_leave_out_the_weather(pipeline, monkeypatch):
+    from gridcast.operators.regression import MLPTrainer, TrainingResult
+
+    seen = {}
+
+    def fit(self, rows, validation, n_shards, order, completed):
+        seen.update(columns=rows.columns, done=completed(rows))
+        return TrainingResult([], [])
+
+    monkeypatch.setattr(MLPTrainer, "fit", fit)
+    _, _, matrix = Forecaster(pipeline.spark, pipeline.data_dir, panel=True).train()
+    assert not {"mean_temp", "doy_sin"} & set(seen["columns"])
+    done = seen["done"].select("household_id", "date", "features", "y_delta")
+    expected = matrix.where(F.col("split") == "fit").select(*done.columns)
+    assert not expected.isEmpty() and expected.exceptAll(done).isEmpty() and done.exceptAll(expected).isEmpty()
