@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from gridcast.jobs import linear_residual_forecast_job
 from gridcast.operators.cleaning import drop_incomplete_rows, incomplete_rows
 from gridcast.plans.features import household_daily_features
 from gridcast.plans.forecast import Forecaster
@@ -52,3 +53,9 @@ def test_stored_training_rows_leave_out_the_weather(pipeline, monkeypatch):
     done = seen["done"].select("household_id", "date", "features", "y_delta")
     expected = matrix.where(F.col("split") == "fit").select(*done.columns)
     assert not expected.isEmpty() and expected.exceptAll(done).isEmpty() and done.exceptAll(expected).isEmpty()
+
+
+def test_linear_forecast_reads_stored_days(pipeline):
+    found = linear_residual_forecast_job(pipeline.spark, pipeline.data_dir)
+    assert found.count() > 0
+    assert not [file for file in found.inputFiles() if "meter_days" in file]
