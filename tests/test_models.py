@@ -100,6 +100,20 @@ def test_permutation_is_a_true_seeded_permutation(spark):
     assert sorted(map(tuple, out)) == sorted(map(tuple, again))
 
 
+def test_permuted_values_cross_all_buckets_in_few_rows(spark):
+    rows = [(i, [float(i), float(-i)]) for i in range(900)]
+    df = spark.createDataFrame(rows, "k int, features array<double>").repartition(3)
+    out = permuted_elements(df, ["k"], "features", 2, seed=7, rows=900, mixed_rows=200)
+    found = out.collect()
+    assert sorted(r.k for r in found) == list(range(900)) and all(r.features == rows[r.k][1] for r in found)
+    for j in (0, 1):
+        assert sorted(abs(r.permuted[j]) for r in found) == [float(i) for i in range(900)]
+    bucket = {r.k: r.b for r in df.select("k", F.pmod(F.xxhash64(F.lit(7), "k"), F.lit(5)).alias("b")).collect()}
+    assert len({(bucket[int(r.permuted[0])], bucket[r.k]) for r in found}) == 25
+    # values travel packed, not as one row for each element
+    assert "Generate" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_shards_train_alike_in_any_partitioning(spark):
     df, n = _series_matrix(spark)
     fit = df.withColumn("shard", F.pmod(F.hash("date"), F.lit(3)))
