@@ -105,6 +105,8 @@ def test_load_energy_collapses_repeats_and_quarantines_conflicts(spark):
     assert energy == {("A", 1.0), ("D", None), (" A", 5.0)}
     classified = E.classify_readings(raw)
     reasons = sorted((r.household_id or "", r.reason) for r in E.quarantine_rows(classified).collect())
+    conflicts = E.reading_keys(E.prepared_energy_rows(raw), tasks=3).where("NOT single").select("household_id", "date")
+    assert reasons == sorted((r.household_id or "", r.reason) for r in E.quarantine_rows(classified, conflicts).collect())
     assert reasons == sorted([("B", "conflict"), ("B", "conflict"), ("C", "conflict"), ("C", "conflict"),
                               (long_id, "bad_id"), ("", "bad_id")])
     fates = {r.fate: (r.rows, r.households) for r in E.feed_quality(classified).collect()}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcast.jobs import linear_residual_forecast_job
 from gridcast.operators.cleaning import drop_incomplete_rows, incomplete_rows
+from gridcast.plans.energy import load_energy_rows
 from gridcast.plans.features import household_daily_features
 from gridcast.plans.forecast import Forecaster
 from gridcast.plans.pipeline import Pipeline
@@ -59,3 +60,13 @@ def test_linear_forecast_reads_stored_days(pipeline):
     found = linear_residual_forecast_job(pipeline.spark, pipeline.data_dir)
     assert found.count() > 0
     assert not [file for file in found.inputFiles() if "meter_days" in file]
+
+
+def test_readings_are_dealt_by_their_number(spark, tmp_path):
+    """Their size says little, as they compress well; a task must not get more than it can hold."""
+    rows = spark.range(4000).selectExpr("concat('HH', id % 50) AS household_id", "string(date_add(DATE '2012-01-01', int(id div 50))) AS reading_date", "1.0D AS kwh")
+    rows.write.parquet(f"{tmp_path}/meter_days.parquet")
+    few = Pipeline(spark, str(tmp_path))
+    assert few.household_tasks == spark.sparkContext.defaultParallelism
+    energy = load_energy_rows(few.prepared_energy, few.period, tasks=13)
+    assert energy.rdd.getNumPartitions() == 13 and energy.count() == 4000
