@@ -100,3 +100,17 @@ def test_without_updates_they_are_the_household_features(spark, tables):
     energy, updates, weather, calendar = tables
     found = by_key(point_in_time_features(energy, updates.limit(0), weather, calendar).collect())
     assert found == by_key(household_daily_features(energy, weather, calendar).collect())
+
+
+def test_households_are_worked_on_together(spark, tables):
+    """No row is written out once more for each window that holds it, and batches may end anywhere."""
+    energy, updates, weather, calendar = tables
+    whole = point_in_time_features(energy, updates, weather, calendar, tasks=1)
+    assert "Generate explode" not in whole._jdf.queryExecution().executedPlan().toString()
+    expected = by_key(whole.collect())
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    try:
+        assert by_key(point_in_time_features(energy, updates, weather, calendar, tasks=3).collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
