@@ -78,19 +78,24 @@ def household_level_changes(
     )
 
 
-def recover_stray_readings(prepared: DataFrame, energy: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def recover_stray_readings(
+    prepared: DataFrame, energy: DataFrame, period: Period = DEFAULT_PERIOD, tasks: int | None = None
+) -> DataFrame:
     """Readings under a misspelled household id, for days that the household itself lacks.
 
     The clean form of an id ends before its first slash, has no white space around it and
     a-z in upper case. Readings under other spellings of a household in ``energy`` fill a day
     if the household has no row of its own there, not even an unusable one, and if they agree.
-    ``spellings`` counts the ids that they arrived under.
+    ``spellings`` counts the ids that they arrived under. With ``tasks``, readings are dealt out
+    by clean id to as many tasks at once, and no step after that shuffles them again.
     """
     lower = "abcdefghijklmnopqrstuvwxyz"
     trimmed = F.btrim(F.substring_index("household_id", "/", 1), F.lit(" \t\r\n"))
     rows = typed_in_range(prepared, period).where(F.col("household_id").isNotNull()).select(
         F.translate(trimmed, lower, lower.upper()).alias("clean"), "household_id", "date", "kwh"
     )
+    if tasks:
+        rows = rows.repartition(tasks, "clean")
     # one row per spelling and day first, so that a meter which re-sends its days stays small
     spelled = rows.groupBy("clean", "household_id", "date").agg(F.min("kwh").alias("low"), F.max("kwh").alias("high"))
     own = F.col("household_id") == F.col("clean")

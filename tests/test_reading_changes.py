@@ -114,3 +114,13 @@ def test_households_are_worked_on_together(spark, tables):
         assert by_key(point_in_time_features(energy, updates, weather, calendar, tasks=3).collect()) == expected
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+
+
+def test_stray_readings_are_shuffled_once(spark, data_root):
+    p = Pipeline(spark, f"{data_root.rstrip('/')}/sf0.001")
+    found = changes.recover_stray_readings(p.prepared_energy, p.household_series, p.period, p.household_tasks)
+    expected = changes.recover_stray_readings(p.prepared_energy, p.energy, p.period)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    # one for the spellings, one for the energy table that they are looked up in
+    steps = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert steps.count("Exchange hashpartitioning") == 2
