@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from gridcast import jobs
 from gridcast.jobs import linear_residual_forecast_job
 from gridcast.operators.cleaning import drop_incomplete_rows, incomplete_rows
+from gridcast.plans import panel_linear
 from gridcast.plans.energy import load_energy_rows
 from gridcast.plans.features import household_daily_features
 from gridcast.plans.forecast import Forecaster
@@ -70,3 +72,19 @@ def test_readings_are_dealt_by_their_number(spark, tmp_path):
     assert few.household_tasks == spark.sparkContext.defaultParallelism
     energy = load_energy_rows(few.prepared_energy, few.period, tasks=13)
     assert energy.rdd.getNumPartitions() == 13 and energy.count() == 4000
+
+
+@pytest.mark.parametrize("name", ["bottom_up_forecast"])
+def test_linear_forecasts_store_no_household_features(pipeline, monkeypatch, name):
+    """They take several times the room of the readings that they are built from."""
+    class Reached(Exception):
+        pass
+
+    def reached(*frames):
+        raise Reached(frames[-1])
+
+    monkeypatch.setattr(panel_linear, name, reached)
+    monkeypatch.setattr(jobs, "linear_residual_forecast_job", lambda spark, _: spark.range(1))
+    with pytest.raises(Reached) as stopped:
+        getattr(jobs, f"{name}_job")(pipeline.spark, pipeline.data_dir)
+    assert any("meter_days" in file for file in stopped.value.args[0].inputFiles())
