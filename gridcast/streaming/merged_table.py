@@ -2,7 +2,8 @@
 
 A batch writes only the winning message of each key it touches and the daily means of the
 days it touches, so its writes follow the size of the batch. Readers combine base and
-changes; ``compact`` folds the changes into a new base once there are many. A one-row state
+changes; ``compact`` folds the changes into a new base once there are many. A large batch
+is folded at once: every reader would otherwise shuffle the whole table to combine it. A one-row state
 table names the base and the last batch in it. It is replaced in one step, so readers see
 the table before or after a compaction, never between.
 
@@ -29,10 +30,12 @@ _REJECTED = "update_id long, household_id string, reading_date date, kwh double,
 class MergedEnergy:
     """The merged table in a ``store`` of its own."""
 
-    def __init__(self, store: TableStore, period: Period = DEFAULT_PERIOD, most_batches: int = 50):
+    def __init__(self, store: TableStore, period: Period = DEFAULT_PERIOD, most_batches: int = 50, most_changes: int = 100_000):
         self.store = store
         self.period = period
         self.most_batches = most_batches
+        self.most_changes = most_changes
+        self._loaded: DataFrame | None = None
 
     def exists(self) -> bool:
         return self.store.exists("state")
@@ -41,6 +44,14 @@ class MergedEnergy:
         """Start from the loaded energy table."""
         self._publish(update_plans.with_provenance(energy), -1)
 
+    def seed_with_batch(self, energy: DataFrame) -> None:
+        """Start from the loaded energy table when the first batch is applied.
+
+        A large first batch is merged before anything is stored. If ``energy`` is dealt out by
+        household and day, its readings are not shuffled again for that.
+        """
+        self._loaded = energy
+
     def _publish(self, energy: DataFrame, through_batch: int) -> None:
         energy_path = self.store.replace("base", energy)
         means = energy_plans.daily_mean(self.store.spark.read.parquet(energy_path))
@@ -60,12 +71,13 @@ class MergedEnergy:
     def energy(self) -> DataFrame:
         """The current readings with the message that each comes from."""
         state = self.store.read("state").first()
-        changes = self._read("changes", self._batches("changes", state.through_batch), _CHANGES)
-        return self._combined(state.energy_path, changes)
-
-    def _combined(self, energy_path: str, changes: DataFrame) -> DataFrame:
+        base = self.store.spark.read.parquet(state.energy_path)
+        batches = self._batches("changes", state.through_batch)
+        if not batches:
+            return base
+        changes = self._read("changes", batches, _CHANGES)
         latest = changes.groupBy("household_id", "date").agg(F.max(F.struct("received_at", "update_id", "kwh")).alias("w"))
-        return update_plans.upsert(self.store.spark.read.parquet(energy_path), latest.select("household_id", "date", "w.*"))
+        return update_plans.upsert(base, latest.select("household_id", "date", "w.*"))
 
     def daily_means(self) -> DataFrame:
         """The current mean of each day: that of the last batch that touched it."""
@@ -81,11 +93,21 @@ class MergedEnergy:
     def apply(self, messages: DataFrame, batch: int) -> None:
         """Merge one batch of messages. Older messages than those applied change nothing."""
         reason = update_plans.invalid_reason(self.period).alias("status")
-        bad = update_plans.distinct_messages(messages).select("update_id", "household_id", "reading_date", "kwh", "received_at", reason)
-        self.store.replace(f"rejected/{batch}", bad.where("status IS NOT NULL"))
+        bad = messages.select("update_id", "household_id", "reading_date", "kwh", "received_at", reason).where("status IS NOT NULL")
+        self.store.replace(f"rejected/{batch}", update_plans.distinct_messages(bad))
         self.store.replace(f"changes/{batch}", update_plans.winners(messages, self.period))
+        changes = self.store.read(f"changes/{batch}")
+        large = changes.count() > self.most_changes
+        if self._loaded is not None and not self.exists():
+            if large:
+                self._publish(update_plans.upsert(update_plans.with_provenance(self._loaded), changes), batch)
+                return
+            self.seed(self._loaded)
+        if large:
+            self.compact()
+            return
         # at most one row per day of the period
-        days = F.broadcast(self.store.read(f"changes/{batch}").select("date").distinct())
+        days = F.broadcast(changes.select("date").distinct())
         touched = self.energy().join(days, "date", "left_semi")
         self.store.replace(f"means/{batch}", energy_plans.daily_mean(touched))
         self.compact(self.most_batches)

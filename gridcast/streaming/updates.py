@@ -52,7 +52,7 @@ def run_update_stream(
     if not table.exists():
         if energy is None:
             raise ValueError("the merged energy table does not exist; pass the loaded energy table to seed it")
-        table.seed(energy)
+        table.seed_with_batch(energy)
 
     query = (
         (read_update_stream(spark, folder, file_glob, max_files_per_trigger) if file_glob
@@ -63,6 +63,9 @@ def run_update_stream(
         .start()
     )
     query.awaitTermination()
+    if not table.exists():
+        # the feed is empty
+        table.seed(energy)
 
 
 def windowed_message_counts(updates: DataFrame, watermark: str = "7 days") -> DataFrame:

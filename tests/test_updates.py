@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.plans import updates as U
+from gridcast.plans.energy import load_energy_rows
 from gridcast.sources.store import TableStore
 from gridcast.sources.tables import METER_UPDATES_SCHEMA
 from gridcast.streaming import updates as streaming
@@ -131,3 +132,37 @@ def test_compaction_changes_nothing_that_readers_see(spark, scratch_dir):
         assert contents(table) == expected
     assert expected[0][0] == ("A", 11.0, 2)
     assert table.store.read("state").first().through_batch == 3
+
+
+def test_large_batches_are_merged_into_the_table_at_once(spark, scratch_dir):
+    """Readers then find one table to read, and the same contents as after small batches."""
+    small = MergedEnergy(TableStore(spark, os.path.join(scratch_dir, "small")))
+    large = MergedEnergy(TableStore(spark, os.path.join(scratch_dir, "large")), most_changes=1)
+    small.seed(energy_rows(spark))
+    large.seed_with_batch(energy_rows(spark))
+    # the second batch is older in part; the third repeats it, as after a failure
+    for ids, batch in (([2, 3, 7], 0), ([1, 4, 5, 6, 8], 1), ([1, 4, 5, 6, 8], 1)):
+        for table in (small, large):
+            table.apply(messages(spark).where(F.col("update_id").isin(ids)), batch)
+        assert contents(large) == contents(small)
+        assert large.store.read("state").first().through_batch == batch
+        assert "Join" not in large.energy()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_first_large_batch_does_not_shuffle_the_readings_again(spark, scratch_dir, monkeypatch):
+    rows = [("A", "2012-05-01", 1.0), ("B", "2012-05-01", 2.0)]
+    prepared = spark.createDataFrame(rows, "household_id string, date string, kwh double")
+    energy = load_energy_rows(prepared, tasks=3, dealt_by=("household_id", "date"))
+    table, plans = MergedEnergy(TableStore(spark, scratch_dir), most_changes=1), {}
+    write = table.store.replace
+
+    def replace(name, df, *args):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(name, df, *args)
+
+    monkeypatch.setattr(table.store, "replace", replace)
+    table.seed_with_batch(energy)
+    table.apply(messages(spark), 0)
+    # one for the readings, one for the messages
+    assert plans["base"].count("Exchange") <= 2
+    assert contents(table)[0] == [("A", 11.0, 2), ("B", None, 3), ("C", 30.0, 5), ("D", 4.0, 6)]
