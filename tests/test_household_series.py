@@ -74,7 +74,7 @@ def test_readings_are_dealt_by_their_number(spark, tmp_path):
     assert energy.rdd.getNumPartitions() == 13 and energy.count() == 4000
 
 
-@pytest.mark.parametrize("name", ["bottom_up_forecast", "panel_forecast_ranges", "panel_linear_forecast"])
+@pytest.mark.parametrize("name", ["bottom_up_forecast", "panel_forecast_ranges", "panel_linear_forecast", "panel_monthly_backtest"])
 def test_linear_forecasts_store_no_household_features(pipeline, monkeypatch, name):
     """They take several times the room of the readings that they are built from."""
     class Reached(Exception):
