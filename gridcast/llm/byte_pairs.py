@@ -1,29 +1,30 @@
-"""Byte-level BPE by Spark expressions: every distinct word is merged once, by ranks."""
+"""Byte-level BPE: the distinct words of many texts are merged together, by ranks."""
 
 from __future__ import annotations
 
 import base64
 import hashlib
 import struct
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.tables import store
 from gridcast.llm.tokens import SPLIT_PATTERN, split_chunks
 
 #: Longer words are rare and would take long to merge pair by pair; the library encodes them.
 LONGEST_WORD = 48
-_SLOTS = 1 << 17
-_RANK_BITS = 17
 _WORDS = regex.compile(SPLIT_PATTERN)
+#: Rows whose words are merged together, and words of one length in one array.
+_ROWS, _WORDS_AT_ONCE = 2_000, 10_000
+#: Chunks of text that a task remembers before it starts anew.
+_MOST_CHUNKS = 400_000
+_NO_TOKEN = np.iinfo(np.int64).max
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
@@ -32,164 +33,119 @@ def read_ranks(rank_file: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def rank_map(ranks: dict[bytes, int]) -> Column:
-    """The ranks as one literal array: each token lies in one of two slots its hash gives."""
-    slots: dict[int, int] = {}
-    for token in ranks:
-        key = xxhash.xxh64_intdigest(token, seed=42)
-        entry, at = (key >> _RANK_BITS << _RANK_BITS) | ranks[token], key >> 47
-        for _ in range(500):
-            entry, slots[at] = slots.get(at, 0), entry
-            if not entry:
-                break
-            one, other = entry >> 47, (entry >> 30) % _SLOTS
-            at = other if at == one else one
-        else:
-            raise ValueError("the rank map is too full")
-    signed = [struct.unpack("q", struct.pack("Q", slots.get(i, 0)))[0] for i in range(_SLOTS)]
-    # folded into one literal when the plan is optimised
-    return F.split(F.lit(",".join(map(str, signed))), ",").cast("array<bigint>")
+class WordMerger:
+    """Merges words from their bytes: in each turn, the pair of the lowest rank, the first of equal ones."""
 
-
-def _rank(key: Column, table: Column) -> Column:
-    """Rank of the token with this hash, NULL where there is none."""
-    def found(slot: Column) -> Column:
-        entry = F.get(table, slot.cast("int"))
-        return F.when(F.shiftright(entry.bitwiseXOR(key), _RANK_BITS) == 0, entry.bitwiseAND(F.lit((1 << _RANK_BITS) - 1)))
-
-    return F.coalesce(found(F.shiftrightunsigned(key, 47)), found(F.shiftrightunsigned(key, 30).bitwiseAND(F.lit(_SLOTS - 1))))
-
-
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed, and stands in the plan, only once."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
-def merge_word(word: Column, table: Column) -> Column:
-    """Ids of a binary word: its bytes, with the pair of the lowest rank merged in each turn.
-
-    The ranks of neighbouring pairs are kept beside the parts, so a turn looks up only the
-    two pairs that the merged part forms. A NULL at either end gives every part neighbours.
-    """
-    def pair_rank(one: Column, other: Column) -> Column:
-        pair = F.concat(one, other)
-        return F.when(pair.isNotNull(), _rank(F.xxhash64(pair), table))
-
-    size = F.length(word)
-    edge = F.array(F.lit(None).cast("binary"))
-    single = F.concat(edge, F.transform(F.sequence(F.lit(1), size), lambda i: F.substring(word, i, F.lit(1))), edge)
-    pairs = F.transform(
-        F.sequence(F.lit(0), size), lambda i: F.when((i > 0) & (i < size), pair_rank(F.substring(word, i, F.lit(1)), F.substring(word, i + 1, F.lit(1))))
-    )
-
-    def merged(state: Column, at: Column) -> Column:
-        parts, ranks = state.parts, state.ranks
-        new = F.concat(F.element_at(parts, at), F.element_at(parts, at + 1))
-        around = F.array(pair_rank(F.element_at(parts, at - 1), new), pair_rank(new, F.element_at(parts, at + 2)))
-        return F.struct(
-            F.concat(F.slice(parts, F.lit(1), at - 1), F.array(new), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
-            F.concat(F.slice(ranks, F.lit(1), at - 2), around, F.slice(ranks, at + 2, F.size(ranks))).alias("ranks"),
+    def __init__(self, ranks: dict[bytes, int]):
+        self._bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        pairs = sorted(
+            (ranks[token[:at]] << 32 | ranks[token[at:]], rank)
+            for token, rank in ranks.items() for at in range(1, len(token)) if token[:at] in ranks and token[at:] in ranks
         )
-
-    def turn(state: Column, _: Column) -> Column:
-        lowest = F.array_position(state.ranks, F.array_min(state.ranks)).cast("int")
-        return _with(lowest, lambda at: F.when(at.isNull(), state).otherwise(merged(state, at)))
-
-    whole = F.aggregate(F.sequence(F.lit(1), size), F.struct(single.alias("parts"), pairs.alias("ranks")), turn, lambda state: state.parts)
-    return F.transform(F.filter(whole, lambda part: part.isNotNull()), lambda part: _rank(F.xxhash64(part), table).cast("int"))
+        self._pairs, self._merged = np.array([*pairs, (_NO_TOKEN, _NO_TOKEN)], dtype=np.int64).T.copy()
+
+    def _rank(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Rank of the token that each two ids form together."""
+        pair = one << 32 | other
+        at = np.searchsorted(self._pairs, pair)
+        return np.where(self._pairs[at] == pair, self._merged[at], _NO_TOKEN)
+
+    def merge(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each word with its ids as little-endian unsigned 32-bit integers."""
+        by_length = defaultdict(list)
+        for word in words:
+            by_length[len(word)].append(word)
+        for same in by_length.values():
+            for at in range(0, len(same), _WORDS_AT_ONCE):
+                yield from self._merge_equally_long(same[at: at + _WORDS_AT_ONCE])
+
+    def _merge_equally_long(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        left = np.arange(len(words))
+        parts = self._bytes[np.frombuffer(b"".join(words), dtype=np.uint8)].reshape(len(words), -1)
+        # a last column without a token, so that single parts have a lowest rank too
+        ranks = np.pad(self._rank(parts[:, :-1], parts[:, 1:]), ((0, 0), (0, 1)), constant_values=_NO_TOKEN)
+        while len(left):
+            at = ranks.argmin(axis=1)
+            lowest = ranks[np.arange(len(left)), at]
+            whole, size = lowest == _NO_TOKEN, 4 * parts.shape[1]
+            ids = parts[whole].astype("<u4").tobytes()
+            yield from ((words[w], ids[k * size: (k + 1) * size]) for k, w in enumerate(left[whole]))
+
+            left, parts, ranks, at, lowest = (x[~whole] for x in (left, parts, ranks, at, lowest))
+            column = np.arange(parts.shape[1] - 1)
+            kept = column + (column > at[:, None])
+            parts, ranks = np.take_along_axis(parts, kept, axis=1), np.take_along_axis(ranks, kept, axis=1)
+            parts[np.arange(len(left)), at] = lowest
+            ranks[:, -1:] = _NO_TOKEN
+            for shift in (-1, 0):  # the pairs that the merged part forms with its neighbours
+                row = np.flatnonzero((at + shift >= 0) & (at + shift < parts.shape[1] - 1))
+                first = at[row] + shift
+                ranks[row, first] = self._rank(parts[row, first], parts[row, first + 1])
 
 
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     """Encode every text and decode its ids again.
 
-    Takes ``doc_id``, ``text`` and ``block`` of ``docs``; returns per row ``doc_id,
-    n_tokens, ids_sha256, decoded_sha256``, digests of the little-endian unsigned 32-bit
-    ids and of the decoded bytes. A missing text counts as an empty one. ``block`` is any
-    value that splits the rows into groups of bounded size that lie together in the input.
+    Takes ``doc_id`` and ``text`` of ``docs`` and ignores other columns; returns per row
+    ``doc_id, n_tokens, ids_sha256, decoded_sha256``, digests of the little-endian unsigned
+    32-bit ids and of the decoded bytes. A missing text counts as an empty one.
 
-    Words are cut by the vocabulary's split pattern. The words of a block that are no
-    tokens themselves are listed once; over all blocks, each distinct one is merged once,
-    and the result goes back to the blocks that need it.
+    Words are cut by the vocabulary's split pattern. Texts stay in the task that reads them;
+    nothing is shuffled or stored. A task merges the distinct new words of many texts at once.
     """
-    ranks = read_ranks(rank_file)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("block").alias("block"))
-    words = store(texts.select("block", "text").mapInArrow(_list_words(ranks), "block long, word binary"), "words")
-    # stored on both sides, so that only one small plan carries the rank map
-    distinct = store(words.select("word").distinct(), "distinct-words")
-    merged = store(distinct.select("word", _with(rank_map(ranks), lambda table: merge_word(F.col("word"), table)).alias("ids")), "merged-words")
-    known = words.join(merged, "word").select("block", "word", "ids")
-    return texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        _assemble(ranks), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+        _encoder(read_ranks(rank_file)), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )
 
 
-def _list_words(ranks: dict[bytes, int]):
-    def list_words(batches):
-        block, words, chunks = None, set(), set()
-        for batch in batches:
-            for own, text in zip(batch.column("block").to_pylist(), batch.column("text"), strict=True):
-                if own != block:
-                    yield from _word_batches(block, words, chunks, ranks)
-                    block, words, chunks = own, set(), set()
-                first, rest = split_chunks(text.as_py())
-                words.update(_WORDS.findall(first))
-                chunks.update(rest)
-        yield from _word_batches(block, words, chunks, ranks)
+class _WordIds:
+    """Ids of words, as little-endian unsigned 32-bit integers."""
 
-    return list_words
+    def __init__(self, ranks: dict[bytes, int], merger: WordMerger):
+        self._ranks, self._merger, self._library = ranks, merger, None
 
+    def encode(self, words: set[str]) -> dict[str, bytes]:
+        short, ids = [], {}
+        for word in words:
+            data = word.encode()
+            if data in self._ranks:
+                ids[word] = struct.pack("<I", self._ranks[data])
+            elif len(data) <= LONGEST_WORD:
+                short.append(data)
+            else:
+                self._library = self._library or tiktoken.Encoding("ranks", pat_str=r"(?s).+", mergeable_ranks=self._ranks, special_tokens={})
+                ids[word] = np.array(self._library.encode_ordinary(word), dtype="<u4").tobytes()
+        ids.update((word.decode(), merged) for word, merged in self._merger.merge(short))
+        return ids
 
-def _word_batches(block: int | None, words: set[str], chunks: set[str], ranks: dict[bytes, int]):
-    for chunk in chunks:
-        words.update(_WORDS.findall(f" {chunk}"))
-    left = [w for w in (word.encode() for word in words) if len(w) <= LONGEST_WORD and w not in ranks]
-    for at in range(0, len(left), 50_000):
-        part = left[at: at + 50_000]
-        yield pa.RecordBatch.from_arrays([pa.array([block] * len(part), pa.int64()), pa.array(part, pa.binary())], names=["block", "word"])
 
+def _encoder(ranks: dict[bytes, int]):
+    merger = WordMerger(ranks)
 
-def _assemble(ranks: dict[bytes, int]):
-    def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = np.array(sorted(ranks, key=ranks.get), dtype=object)
-        known = {t.decode(): struct.pack("<I", i) for t, i in ranks.items() if _is_text(t)}
-        for batch in words.select(["word", "ids"]).to_batches():
-            merged = batch.column("ids")
-            flat = merged.flatten().to_numpy().astype("<u4").tobytes()
-            ends = 4 * np.cumsum(pc.list_value_length(merged).to_numpy(), dtype=np.int64)
-            spans = zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True) if len(ends) else ()
-            spelt = batch.column("word").cast(pa.string()).to_pylist()
-            known.update((word, flat[a:b]) for word, (a, b) in zip(spelt, spans, strict=True))
-        library = None
-
-        def encode(part: str) -> bytes:
-            nonlocal library
-            words = _WORDS.findall(part)
-            for word in words:
-                if word not in known:
-                    library = library or tiktoken.Encoding("ranks", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-                    known[word] = np.array(library.encode_ordinary(word), dtype="<u4").tobytes()
-            return b"".join([known[word] for word in words])
-
-        chunks: dict[str, bytes] = {}
-        rows = []
-        for doc_id, text in zip(texts.column("doc_id").to_pylist(), texts.column("text"), strict=True):
-            first, rest = split_chunks(text.as_py())
-            for chunk in set(rest).difference(chunks):
-                chunks[chunk] = encode(f" {chunk}")
-            ids = encode(first) + b"".join(map(chunks.__getitem__, rest))
-            decoded = b"".join(pieces[np.frombuffer(ids, dtype="<u4")])
-            rows.append((doc_id, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
-        names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
-        types = [pa.int64(), pa.int64(), pa.string(), pa.string()]
-        columns = zip(*rows, strict=True) if rows else [[]] * 4
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
-
-    return assemble
-
-
-def _is_text(token: bytes) -> bool:
-    try:
-        token.decode()
-    except UnicodeDecodeError:
-        return False
-    return True
+        word_ids = _WordIds(ranks, merger)
+        known: dict[str, bytes] = {}  # ids of chunks that follow a space
+        for batch in batches:
+            for at in range(0, batch.num_rows, _ROWS):
+                part = batch.slice(at, _ROWS)
+                if len(known) > _MOST_CHUNKS:
+                    known = {}
+                texts = [split_chunks(text) for text in part.column("text").to_pylist()]
+                firsts = [_WORDS.findall(first) for first, _ in texts]
+                new = {chunk: _WORDS.findall(f" {chunk}") for chunk in set().union(*(rest for _, rest in texts)).difference(known)}
+                ids_of = word_ids.encode(set().union(*firsts, *new.values()))
+                known.update((chunk, b"".join(map(ids_of.__getitem__, words))) for chunk, words in new.items())
+
+                counts, digests, decoded = [], [], []
+                for first, (_, rest) in zip(firsts, texts, strict=True):
+                    ids = b"".join([*map(ids_of.__getitem__, first), *map(known.__getitem__, rest)])
+                    counts.append(len(ids) // 4)
+                    digests.append(hashlib.sha256(ids).hexdigest())
+                    decoded.append(hashlib.sha256(b"".join(pieces[np.frombuffer(ids, dtype="<u4")])).hexdigest())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())],
+                    names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+                )
+
+    return encode

@@ -73,9 +73,7 @@ def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text decoded from them."""
-    docs = read_table(spark, data_dir, "documents")
-    part = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return encode_texts(docs.select("doc_id", "text", part.alias("block")), default_rank_file())
+    return encode_texts(read_table(spark, data_dir, "documents"), default_rank_file())
 
 
 def filter_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,19 @@ def test_merged_words_equal_the_library(spark):
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_encoding_leaves_texts_where_they_are(spark):
+    r = np.random.default_rng(1)
+    texts = ["".join(r.choice(list("aeinrst -é東1"), 400)) for _ in range(50)]
+    ranks = read_ranks(default_rank_file())
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoded = encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), default_rank_file())
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "FileScan" not in plan  # neither shuffled nor stored
+    assert {x.doc_id: x.ids_sha256 for x in encoded.collect()} == {
+        i: hashlib.sha256(packed(library.encode_ordinary(text))).hexdigest() for i, text in enumerate(texts)
+    }
+
+
 def test_main_text_of_a_page_without_what_surrounds_it(spark):
     story = "The river rose all night, and by morning the lower road had gone under. " * 4
     page = (
