@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm.key_marks import split_by_keys
 from gridcast.llm.language_id import fit_languages, predict_language
 from gridcast.llm.quality_rules import keep_good_documents
 from gridcast.llm.repeated_passages import remove_repeats
@@ -34,10 +35,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     key = F.xxhash64("doc_id", "text")
     known = docs.where("doc_id IS NOT NULL")
     groups = similar_groups(known.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
-    members = groups.join(known.select(key.alias("key"), "doc_id").distinct(), "key")
-    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key")
-    kept = known.select(F.struct("*").alias("document"), key.alias("key")).join(first, "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("document.*").union(docs.where("doc_id IS NULL"))
+    members = store(groups.join(known.select(key.alias("key"), "doc_id").distinct(), "key"), "members")
+    found = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first"), F.count("*").alias("n_rows"))
+    # rows alone in their group stay where they are; the others are shuffled to meet the first of each group
+    similar = members.join(found.where("n_rows > 1"), "component_id").select("key")
+    several, alone = split_by_keys(known, key, similar)
+    kept = several.select(F.struct("*").alias("document"), key.alias("key")).join(found.select("first.key"), "key", "left_semi")
+    return kept.dropDuplicates(["key"]).select("document.*").union(alone).union(docs.where("doc_id IS NULL"))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -117,9 +117,12 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the fixed limits and the learnt list, unchanged.
 
-    The rows are stored with their statistics: a filter on statistics not yet stored
-    would be pushed below them and compute them again for every reference.
+    The statistics are computed once to learn from, and again to judge by, so that no
+    text is stored.
     """
-    rows = store(text_statistics(docs), "judged")
-    rules = learn_quality_rules(rows.select("document.doc_id", *_COUNTS, *FEATURES[1:]), labels)
-    return rows.where(~base_failed() & (first_rule(rules) == 0)).select("document.*")
+    rows = text_statistics(docs)
+    rules = learn_quality_rules(store(rows.select("document.doc_id", *_COUNTS, *FEATURES[1:]), "statistics"), labels)
+    # The partition's number keeps Spark from pushing the filter below the statistics, where
+    # every reference would compute them again.
+    kept = ~base_failed() & (first_rule(rules) == 0) & (F.spark_partition_id() >= 0)
+    return rows.select("document", kept.alias("kept")).where("kept").select("document.*")

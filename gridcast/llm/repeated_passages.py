@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.hashing import find_words, shingle_hashes
+from gridcast.llm.key_marks import split_by_keys
+from gridcast.llm.tables import store
 
 #: Passages of so many words or more are removed where they stand again.
 MIN_WORDS = 30
@@ -125,16 +127,21 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
 
     @F.pandas_udf("text string, removed array<struct<start: long, end: long>>")
-    def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+    def cut_texts(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
         found = [(None, []) if t is None else _cut(t, p, min_words) for t, p in zip(texts, places, strict=True)]
         return pd.DataFrame(found, columns=["text", "removed"])
 
-    repeats = repeated_runs(docs, min_words).select(F.col("doc_id").alias("repeating_id"), "text_hash", "places")
-    rows = docs.select(F.struct("*").alias("document"))
+    # else a filter on what is left would cut every text a second time
+    cut = cut_texts.asNondeterministic()
+    repeats = store(repeated_runs(docs, min_words).select(F.col("doc_id").alias("repeating_id"), "text_hash", "places"), "repeats")
+    # only texts with words of earlier documents are shuffled to meet their places
+    repeating, others = split_by_keys(docs, F.xxhash64("text"), repeats.select("text_hash"))
     same = (F.col("document.doc_id") == F.col("repeating_id")) & (F.xxhash64("document.text") == F.col("text_hash"))
+    rows = repeating.select(F.struct("*").alias("document")).join(repeats, same, "left").select("document", "places").union(
+        others.select(F.struct("*"), F.lit(None).cast("array<int>"))
+    )
     return (
-        rows.join(repeats, same, "left")
-        .select("document", cut("document.text", "places").alias("cut"))
+        rows.select("document", cut("document.text", "places").alias("cut"))
         .select("document", "cut.text", "cut.removed")
     )
 

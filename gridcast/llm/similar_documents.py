@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.components import connected_components
 from gridcast.llm.hashing import mix, shingle_set
+from gridcast.llm.key_marks import split_by_keys
 from gridcast.llm.signature_trees import SignatureTree
 from gridcast.llm.tables import store
 
@@ -58,8 +59,9 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, shingle_words: int =
 
     cells = store(_cells(clusters, distinct.select("doc_id", "n_shingles")), "cells")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    clustered, _ = split_by_keys(texts, F.xxhash64("doc_id"), cells.select(F.xxhash64("doc_id")))
     linked = store(
-        texts.join(cells, "doc_id")
+        clustered.join(cells, "doc_id")
         .select("cluster", "one", "other", "doc_id", "text")
         .repartition("cluster", "one", "other")
         .sortWithinPartitions("cluster", "one", "other")

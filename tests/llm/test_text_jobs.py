@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import near_duplicates
 from gridcast.llm.components import connected_components
+from gridcast.llm.key_marks import split_by_keys
 from gridcast.llm.language_id import fit_languages, predict_language
 from gridcast.llm.packing import plan_bins
 from gridcast.llm.quality_rules import judge_documents, keep_good_documents
@@ -132,6 +133,20 @@ def test_quality_counts_and_rules(spark):
     assert kept.columns == docs.columns and {x.doc_id for x in kept.collect()} == set(range(150))
 
 
+def test_quality_stores_no_texts(spark):
+    r = random.Random(8)
+    docs = spark.createDataFrame([(i, prose(r, 30)) for i in range(20)], DOCS)
+    kept = keep_good_documents(docs, spark.createDataFrame([(1, 1)], "doc_id long, quality int"))
+    assert "FileScan" not in kept._jdf.queryExecution().executedPlan().toString() and kept.count() == 20
+
+
+def test_only_rows_with_a_possible_partner_are_set_apart(spark):
+    rows = spark.range(1000).select("id", F.lit("clash").alias("word"))
+    keys = spark.range(0, 1000, 50).select(F.xxhash64("id").alias("key"))
+    several, rest = (sorted(x.id for x in part.collect()) for part in split_by_keys(rows, F.xxhash64("id"), keys))
+    assert set(range(0, 1000, 50)) <= set(several) and len(several) < 30 and sorted(several + rest) == list(range(1000))
+
+
 def test_languages_of_held_out_texts(spark):
     r = random.Random(7)
     rows = [(prose(r, r.randint(5, 60), letters), lang) for lang, letters in (("aa", "abcdeé"), ("bb", "mnopqr")) for _ in range(120)]
